@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-DEFAULT_BUCKETS = 64
 _GROUP = "_grp"
 
 
@@ -28,24 +27,43 @@ def _group_cols(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(_GROUP, F.lit(0)), [_GROUP]
 
 
+def bucket_count(n_rows: int, rows_per_bucket: int = 500_000,
+                 least: int = 16, most: int = 1024) -> int:
+    """Buckets for a prefix sum over n_rows, so each bucket fits one task."""
+    return int(min(most, max(least, -(-n_rows // rows_per_bucket))))
+
+
 def running_counts(hist: DataFrame, groups: list[str], key: str,
                    counts: list[str], descending: bool = True,
-                   n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``cum_<c>`` (inclusive running sum of each count column in key
-    order) and ``total_<c>`` (the group total) to a table with one row per
-    distinct (groups, key)."""
+                   n_buckets: int | None = None, tiebreak: list[str] | None = None,
+                   bucket: Column | None = None) -> DataFrame:
+    """Add ``cum_<c>`` (inclusive running sum of each count column in
+    (key, *tiebreak) order) and ``total_<c>`` (the group total).
+
+    Rows are cut into buckets by the key: by approximate quantiles of the
+    key per group, or by the given ``bucket`` expression when the caller
+    knows an even split (it must not decrease as the key grows). Without
+    ``n_buckets`` the bucket count follows the number of rows.
+    """
     df, gcols = _group_cols(hist, groups)
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = (df.groupBy(*gcols)
-              .agg(F.percentile_approx(key, fractions, 10000).alias("_bounds")))
-    df = (df.join(F.broadcast(bounds), gcols)
-          .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(key))))
-          .drop("_bounds"))
+    ties = list(tiebreak or [])
+    if n_buckets is None:
+        n_buckets = bucket_count(df.count())
+    if bucket is not None:
+        df = df.withColumn("_bucket", bucket.cast("long"))
+    else:
+        fractions = [i / n_buckets for i in range(1, n_buckets)]
+        bounds = (df.groupBy(*gcols)
+                  .agg(F.percentile_approx(key, fractions, 10000).alias("_bounds")))
+        df = (df.join(F.broadcast(bounds), gcols)
+              .withColumn("_bucket",
+                          F.size(F.filter("_bounds", lambda b: b < F.col(key))).cast("long"))
+              .drop("_bounds"))
     if descending:
         df = df.withColumn("_bucket", F.lit(n_buckets) - F.col("_bucket"))
-        order: Column = F.col(key).desc()
+        order = [F.col(c).desc() for c in [key] + ties]
     else:
-        order = F.col(key).asc()
+        order = [F.col(c).asc() for c in [key] + ties]
     per_bucket = df.groupBy(*gcols, "_bucket").agg(
         *[F.sum(c).alias(f"_b_{c}") for c in counts])
     w_prior = (Window.partitionBy(*gcols).orderBy("_bucket")
@@ -56,7 +74,7 @@ def running_counts(hist: DataFrame, groups: list[str], key: str,
         *[F.coalesce(F.sum(f"_b_{c}").over(w_prior), F.lit(0)).alias(f"_off_{c}")
           for c in counts],
         *[F.sum(f"_b_{c}").over(w_all).alias(f"total_{c}") for c in counts])
-    w_in = (Window.partitionBy(*gcols, "_bucket").orderBy(order)
+    w_in = (Window.partitionBy(*gcols, "_bucket").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, 0))
     out = df.select(
         "*", *[F.sum(c).over(w_in).alias(f"_in_{c}") for c in counts])
@@ -89,8 +107,7 @@ def value_at_rank(df: DataFrame, col: str, rank: int,
             return lo
         step = -(-width // fanout)
         part = df.where((F.col(col) >= lo) & (F.col(col) <= hi))
-        sub = (part.groupBy(F.floor((F.col(col) - F.lit(lo)) / F.lit(step))
-                            .cast("long").alias("b"))
+        sub = (part.groupBy(F.expr(f"(`{col}` - {lo}) div {step}").alias("b"))
                .agg(F.count(F.lit(1)).alias("n")).orderBy("b").collect())
         for row in sub:
             if target < row["n"]:

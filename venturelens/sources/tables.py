@@ -95,15 +95,16 @@ def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def write_version(spark: SparkSession, root: str, df: DataFrame,
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> str:
     """Write df as the next version of the stored table at root."""
     versions = _versions(spark, root)
     number = versions[-1][0] + 1 if versions else 1
     path = f"{root.rstrip('/')}/v{number}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return path
 
 
