@@ -54,32 +54,41 @@ def _strip(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
-    """(number, path, committed) for every version folder under root."""
-    found = []
-    if _local(root):
-        base = _strip(root)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    if _local(path):
+        return os.path.exists(_strip(path))
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _list(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(name, full path) of the entries of a folder; empty when absent."""
+    if _local(path):
+        base = _strip(path)
         if not os.path.isdir(base):
             return []
-        for entry in os.listdir(base):
-            m = _VERSION.match(entry)
-            if m:
-                p = os.path.join(base, entry)
-                found.append((int(m.group(1)), p,
-                              os.path.exists(os.path.join(p, "_SUCCESS"))))
-        return sorted(found)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return [(e, os.path.join(base, e)) for e in sorted(os.listdir(base))]
+    fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
+    return sorted((st.getPath().getName(), st.getPath().toString())
+                  for st in fs.listStatus(hpath))
+
+
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
+    """(number, path, committed) for every version folder under root."""
+    found = []
+    for name, path in _list(spark, root):
         m = _VERSION.match(name)
         if m:
-            p = status.getPath().toString()
-            ok = fs.exists(jvm.org.apache.hadoop.fs.Path(p + "/_SUCCESS"))
-            found.append((int(m.group(1)), p, ok))
+            found.append((int(m.group(1)), path,
+                          _exists(spark, f"{path}/_SUCCESS")))
     return sorted(found)
 
 
@@ -134,3 +143,45 @@ def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream can watch for one landed table: the folder
+    itself, or a glob matching exactly the single landed file."""
+    path = table_path(data_dir, name)
+    if _local(path) and os.path.isfile(_strip(path)):
+        base = os.path.dirname(_strip(path))
+        return f"{base}/[{name[0]}]{name[1:]}.parquet"
+    return path
+
+
+def _attempts(spark: SparkSession, root: str, batch_id: int) -> list[tuple[str, bool]]:
+    base = f"{root.rstrip('/')}/batch_id={batch_id}"
+    return [(p, _exists(spark, f"{p}/_SUCCESS"))
+            for name, p in _list(spark, base) if name.startswith("attempt=")]
+
+
+def append_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> bool:
+    """Write one micro-batch's rows once: a batch already committed is
+    skipped, so replaying a batch after a restart changes nothing. A failed
+    earlier attempt is left in place and a new attempt folder is used.
+    Returns whether rows were written."""
+    tries = _attempts(spark, root, batch_id)
+    if any(ok for _, ok in tries):
+        return False
+    path = f"{root.rstrip('/')}/batch_id={batch_id}/attempt={len(tries)}"
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+        "errorifexists").parquet(path)
+    return True
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the committed attempt of every batch under root, by batch id."""
+    found = []
+    for name, _ in _list(spark, root):
+        if name.startswith("batch_id="):
+            batch_id = int(name.split("=", 1)[1])
+            done = [p for p, ok in _attempts(spark, root, batch_id) if ok]
+            if done:
+                found.append((batch_id, done[0]))
+    return [p for _, p in sorted(found)]
