@@ -34,12 +34,12 @@ from venturelens.functions.periods import PERIOD_MODEL_ROUTING, PERIOD_MODEL_TRA
 from venturelens.learn.ensemble import Ensemble, from_model, from_saved
 from venturelens.operators.evaluation import binary_metrics_of, roc_auc_of, with_rates
 from venturelens.operators import features as fx
-from venturelens.session import use_utc
+from venturelens.session import ship_package, use_utc
 from venturelens.sources.tables import store_dir
 
 MAX_ROUNDS = 1000
 PATIENCE = 50
-FIRST_CHUNK = 80
+FIRST_CHUNK = 100
 TRIAL_ROUNDS = 20
 TRIAL_PATIENCE = 5
 PARALLEL_FITS = 8
@@ -49,8 +49,8 @@ PARALLEL_FITS = 8
 class TreeParams:
     """Boosting parameters; ranges follow the search space of the tuner."""
 
-    max_depth: int = 4
-    learning_rate: float = 0.2
+    max_depth: int = 3
+    learning_rate: float = 0.3
     subsample: float = 1.0
     colsample: float = 1.0
     min_child_weight: int = 1
@@ -87,7 +87,8 @@ def model_rows(df: DataFrame, features: list[str], label: str = fx.TARGET) -> Da
     """Usable rows (label and every feature present) with the features as an
     array and as an MLlib vector."""
     rows = fx.usable_rows(df.where(F.col(label).isNotNull()), features)
-    keep = [c for c in ("row_id", "split", "founded_year", "period") if c in rows.columns]
+    keep = [c for c in ("row_id", "split", "founded_year", "period")
+            if c in rows.columns and c not in features]
     out = rows.select(*keep, F.col(label).cast("double").alias("label"),
                       *[F.col(c).cast("double").alias(c) for c in features])
     out = VectorAssembler(inputCols=features, outputCol="features").transform(out)
@@ -116,6 +117,7 @@ def score_rows(spark: SparkSession, ens: Ensemble, rows: DataFrame,
                keep: list[str] | None = None) -> DataFrame:
     """Positive-class probability of every row, as a ``score`` column."""
     keep = [c for c in (keep or ["row_id", "label"]) if c in rows.columns]
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(ens)
     schema = T.StructType([rows.schema[c] for c in keep]
                           + [T.StructField("score", T.DoubleType())])
@@ -135,6 +137,7 @@ def score_rows(spark: SparkSession, ens: Ensemble, rows: DataFrame,
 
 def staged_scores(spark: SparkSession, ens: Ensemble, rows: DataFrame) -> DataFrame:
     """(row_id, label, round, score) for every boosting round."""
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(ens)
     schema = "row_id bigint, label double, round int, score double"
 
@@ -477,6 +480,7 @@ def score_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     df = fx.read_features(spark, data_dir).withColumn("period", route_period())
     rows = model_rows(df, feats)
+    ship_package(spark)
     bc = spark.sparkContext.broadcast({k: v[0] for k, v in models.items()})
 
     def run(batches):

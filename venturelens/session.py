@@ -87,3 +87,27 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, once per application.
+
+    Jobs whose tasks run package code (``mapInPandas`` over fitted trees)
+    need it there; the package is zipped into the shared folder and added
+    with ``addPyFile``, as ``--py-files`` would do at submit time.
+    """
+    import shutil
+    import uuid
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(job_dir(spark, "pyfiles"), f"venturelens-{uuid.uuid4().hex}")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(here),
+                                  base_dir=os.path.basename(here))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
