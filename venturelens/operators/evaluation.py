@@ -150,7 +150,8 @@ def classification_report_of(scored: DataFrame,
         F.col("support").cast("long"))
 
 
-def score_histogram(scored: DataFrame, groups: list[str] | None = None) -> DataFrame:
+def score_histogram(scored: DataFrame, groups: list[str] | None = None,
+                    n_buckets: int | None = None) -> DataFrame:
     """Positives and negatives per (groups, distinct score), with running
     counts from the highest score down: ``cum_pos`` and ``cum_neg`` count
     rows scored at or above the score, ``total_pos`` and ``total_neg`` the
@@ -159,13 +160,16 @@ def score_histogram(scored: DataFrame, groups: list[str] | None = None) -> DataF
     hist = scored.groupBy(*g, "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") != 1).alias("neg"))
-    return running_counts(hist, g, "score", ["pos", "neg"], descending=True)
+    return running_counts(hist, g, "score", ["pos", "neg"], descending=True,
+                          n_buckets=n_buckets)
 
 
-def roc_auc_of(scored: DataFrame, groups: list[str] | None = None) -> DataFrame:
-    """Exact ROC AUC with ties counting half; NULL for a one-class group."""
+def roc_auc_of(scored: DataFrame, groups: list[str] | None = None,
+               n_buckets: int | None = None) -> DataFrame:
+    """Exact ROC AUC with ties counting half; NULL for a one-class group.
+    ``n_buckets`` skips sizing the prefix-sum buckets from a count."""
     g = list(groups or [])
-    h = score_histogram(scored, g)
+    h = score_histogram(scored, g, n_buckets)
     neg_below = F.col("total_neg") - F.col("cum_neg")
     pairs = F.col("pos") * (2 * neg_below + F.col("neg"))
     agg = h.groupBy(*g).agg(
