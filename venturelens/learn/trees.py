@@ -34,14 +34,15 @@ from venturelens.functions.periods import PERIOD_MODEL_ROUTING, PERIOD_MODEL_TRA
 from venturelens.learn.ensemble import Ensemble, from_model, from_saved
 from venturelens.operators.evaluation import binary_metrics_of, roc_auc_of, with_rates
 from venturelens.operators import features as fx
+from venturelens.operators.ordered import bucket_count
 from venturelens.session import ship_package, use_utc
 from venturelens.sources.tables import store_dir
 
 MAX_ROUNDS = 1000
 PATIENCE = 50
 FIRST_CHUNK = 100
-TRIAL_ROUNDS = 20
-TRIAL_PATIENCE = 5
+TRIAL_ROUNDS = 12
+TRIAL_PATIENCE = 4
 PARALLEL_FITS = 8
 
 
@@ -158,15 +159,18 @@ def staged_scores(spark: SparkSession, ens: Ensemble, rows: DataFrame) -> DataFr
     return rows.select("row_id", "label", "x").mapInPandas(run, schema)
 
 
-def round_metrics(spark: SparkSession, ens: Ensemble, rows: DataFrame) -> pd.DataFrame:
+def round_metrics(spark: SparkSession, ens: Ensemble, rows: DataFrame,
+                  n_rows: int | None = None) -> pd.DataFrame:
     """Log loss and AUC after every round; one row per round reaches the
-    Spark driver."""
+    Spark driver. ``n_rows`` (the row count, when known) sizes the AUC
+    buckets without another count."""
     staged = staged_scores(spark, ens, rows).cache()
+    n_buckets = bucket_count(n_rows * ens.n_trees) if n_rows is not None else None
     p = F.least(F.greatest(F.col("score"), F.lit(1e-15)), F.lit(1 - 1e-15))
     loss = staged.groupBy("round").agg(F.avg(
         -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))).alias("logloss"))
     auc = roc_auc_of(staged.select("round", F.col("label").cast("int").alias("label"),
-                                   "score"), ["round"]).select("round", "auc")
+                                   "score"), ["round"], n_buckets).select("round", "auc")
     out = loss.join(auc, "round").orderBy("round").toPandas()
     staged.unpersist()
     return out
@@ -185,11 +189,12 @@ def fit_trees(spark: SparkSession, train: DataFrame, val: DataFrame, features: l
     """Fit with early stopping on validation AUC; keep the best round."""
     prm = params or TreeParams()
     data = _weighted(train, prm.pos_weight)
+    n_val = val.count()
     rounds = min(first, max_rounds)
     while True:
         model = prm.estimator(rounds, seed).fit(data)
         ens = from_model(spark, model, len(features))
-        hist = round_metrics(spark, ens, val)
+        hist = round_metrics(spark, ens, val, n_val)
         best = _best(hist["auc"])
         if best + patience <= rounds or rounds >= max_rounds:
             break
