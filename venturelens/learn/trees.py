@@ -32,11 +32,12 @@ from pyspark.sql import types as T
 
 from venturelens.functions.periods import PERIOD_MODEL_ROUTING, PERIOD_MODEL_TRAINING
 from venturelens.learn.ensemble import Ensemble, from_model, from_saved
-from venturelens.operators.evaluation import binary_metrics_of, roc_auc_of, with_rates
+from venturelens.operators.evaluation import (binary_metrics_of, roc_auc_of,
+                                              threshold_counts, with_rates)
 from venturelens.operators import features as fx
 from venturelens.operators.ordered import bucket_count
 from venturelens.session import ship_package, use_utc
-from venturelens.sources.tables import store_dir
+from venturelens.sources.tables import list_dir, path_exists, store_dir
 
 MAX_ROUNDS = 1000
 PATIENCE = 50
@@ -212,8 +213,7 @@ def fit_trees(spark: SparkSession, train: DataFrame, val: DataFrame, features: l
 def save_trees(spark: SparkSession, root: str, fitted: FittedTrees,
                extra: dict | None = None) -> str:
     """Save under a new version folder; the info file marks it complete."""
-    from venturelens.sources.tables import _list
-    numbers = [int(n[1:]) for n, _ in _list(spark, root) if n[1:].isdigit()]
+    numbers = [int(n[1:]) for n, _ in list_dir(spark, root) if n[1:].isdigit()]
     path = f"{root.rstrip('/')}/v{max(numbers, default=0) + 1}"
     fitted.model.write().save(f"{path}/model")
     info = {"best_round": fitted.best_round, "features": fitted.features,
@@ -225,9 +225,8 @@ def save_trees(spark: SparkSession, root: str, fitted: FittedTrees,
 
 def load_trees(spark: SparkSession, root: str) -> tuple[Ensemble, dict]:
     """The newest complete saved model; an error when none was saved."""
-    from venturelens.sources.tables import _exists, _list
-    done = [p for n, p in _list(spark, root) if n.startswith("v")
-            and _exists(spark, f"{p}/info/_SUCCESS")]
+    done = [p for n, p in list_dir(spark, root) if n.startswith("v")
+            and path_exists(spark, f"{p}/info/_SUCCESS")]
     if not done:
         raise FileNotFoundError(f"no saved model under {root}")
     path = max(done, key=lambda p: int(p.rstrip("/").rsplit("v", 1)[1]))
@@ -416,7 +415,6 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 4
 
 
 def _counts(scored: DataFrame) -> DataFrame:
-    from venturelens.operators.evaluation import threshold_counts
     return threshold_counts(scored, ["fold"])
 
 

@@ -60,14 +60,14 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     if _local(path):
         return os.path.exists(_strip(path))
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
-def _list(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+def list_dir(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """(name, full path) of the entries of a folder; empty when absent."""
     if _local(path):
         base = _strip(path)
@@ -84,11 +84,11 @@ def _list(spark: SparkSession, path: str) -> list[tuple[str, str]]:
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
     """(number, path, committed) for every version folder under root."""
     found = []
-    for name, path in _list(spark, root):
+    for name, path in list_dir(spark, root):
         m = _VERSION.match(name)
         if m:
             found.append((int(m.group(1)), path,
-                          _exists(spark, f"{path}/_SUCCESS")))
+                          path_exists(spark, f"{path}/_SUCCESS")))
     return sorted(found)
 
 
@@ -136,15 +136,6 @@ def upsert(spark: SparkSession, root: str, new: DataFrame,
     return spark.read.parquet(path)
 
 
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop exact repeats where rows equal in cols are promised copies."""
-    return df.dropDuplicates(cols)
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def stream_path(data_dir: str, name: str) -> str:
     """A path a file stream can watch for one landed table: the folder
     itself, or a glob matching exactly the single landed file."""
@@ -157,8 +148,8 @@ def stream_path(data_dir: str, name: str) -> str:
 
 def _attempts(spark: SparkSession, root: str, batch_id: int) -> list[tuple[str, bool]]:
     base = f"{root.rstrip('/')}/batch_id={batch_id}"
-    return [(p, _exists(spark, f"{p}/_SUCCESS"))
-            for name, p in _list(spark, base) if name.startswith("attempt=")]
+    return [(p, path_exists(spark, f"{p}/_SUCCESS"))
+            for name, p in list_dir(spark, base) if name.startswith("attempt=")]
 
 
 def append_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> bool:
@@ -178,7 +169,7 @@ def append_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
     """Paths of the committed attempt of every batch under root, by batch id."""
     found = []
-    for name, _ in _list(spark, root):
+    for name, _ in list_dir(spark, root):
         if name.startswith("batch_id="):
             batch_id = int(name.split("=", 1)[1])
             done = [p for p, ok in _attempts(spark, root, batch_id) if ok]
