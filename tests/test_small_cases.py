@@ -211,3 +211,19 @@ def test_round_half_away_matches_binary_value(spark):
     got = [r.y for r in df.select(round_half_away("x", 2).alias("y")).collect()]
     assert got == [0.28, 0.13, 1.0, -0.13]
     assert not any(math.isnan(v) for v in got)
+
+
+def test_throughput_trend_counts_quiet_minutes_as_zero_and_flags_throttling(spark):
+    rows, seq = [], 0
+    for minute, n, limited in [(0, 10, 0), (1, 10, 0), (2, 10, 0), (3, 10, 0), (4, 10, 0),
+                               (5, 2, 1), (7, 3, 0)]:
+        for i in range(n):
+            seq += 1
+            rows.append(_call(seq, minute * 60 + i, "429" if i < limited else "200"))
+    got = {r.minute.minute: r for r in calls.throughput_trend_of(_calls(spark, rows)).collect()}
+    assert sorted(got) == [0, 1, 2, 3, 4, 5, 7]
+    assert got[0].trailing_mean == 0.0 and got[0].change_pct is None
+    assert got[5].trailing_mean == 10.0 and got[5].throttling
+    assert got[5].rate_limited == 1 and got[5].successes == 1
+    assert got[7].trailing_mean == pytest.approx(6.4) and not got[7].throttling
+    assert not any(got[m].throttling for m in (0, 1, 2, 3, 4))
