@@ -133,40 +133,49 @@ def background_attributions(explained: DataFrame, background: DataFrame,
     d = len(features)
     idx = {f: i for i, f in enumerate(features)}
     n_bg = background.count()
+    # Feature values travel as one array per row: a flat column per feature,
+    # background value and key would push a wide table past the field limit
+    # of whole-stage code generation.
     bg = background.select(
         (F.row_number().over(Window.orderBy("row_id")) - 1).cast("int").alias("_bg"),
-        *[F.col(f).cast("double").alias(f"_z{idx[f]}") for f in features])
-    ex = explained.select("row_id", *[F.col(f).cast("double").alias(f"_x{idx[f]}")
-                                      for f in features])
+        F.array(*[F.col(f).cast("double") for f in features]).alias("_z"))
+    ex = explained.select("row_id", F.array(*[F.col(f).cast("double") for f in features])
+                          .alias("_x"))
     pairs = (ex.withColumn("_bg", F.explode(F.sequence(F.lit(0), F.lit(n_bg - 1))))
              .join(F.broadcast(bg), "_bg"))
-    key = F.concat_ws(":", F.col("row_id").cast("string"), F.col("_bg").cast("string"))
-    hashes = [seeded_hash(seed, F.concat(key, F.lit(f":{j}"))) for j in range(d)]
-    pairs = pairs.withColumn("_h", F.array(*hashes))
-    pairs = pairs.withColumn("_order", F.transform(
-        F.array_sort(F.arrays_zip(F.col("_h").alias("h"),
-                                  F.sequence(F.lit(0), F.lit(d - 1)).alias("j"))),
-        lambda s: s["j"]))
-    pairs = pairs.withColumn("_rank", F.transform(
-        F.sequence(F.lit(0), F.lit(d - 1)),
-        lambda j: F.array_position(F.col("_order"), j).cast("int") - 1))
-    steps = pairs.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(d))))
-    cols = {f: F.when(F.col("_rank")[idx[f]] < F.col("_k"), F.col(f"_x{idx[f]}"))
-            .otherwise(F.col(f"_z{idx[f]}")) for f in features}
-    steps = steps.select("row_id", "_bg", "_k", "_order",
-                         scorer(cols).alias("_s"))
-    w = Window.partitionBy("row_id", "_bg").orderBy("_k")
-    deltas = (steps.withColumn("_delta", F.col("_s") - F.lag("_s").over(w))
-              .where(F.col("_k") > 0)
-              .select("row_id", F.col("_order")[F.col("_k") - 1].alias("_j"), "_delta"))
-    agg = deltas.groupBy("row_id", "_j").agg(
-        (F.sum("_delta") / F.lit(float(n_bg))).alias("attribution"))
-    names = explained.sparkSession.createDataFrame(list(enumerate(features)),
-                                                   "_j int, feature string")
-    values = ex.select("row_id", F.posexplode(F.array(*[F.col(f"_x{j}") for j in range(d)]))
-                       .alias("_j", "value"))
-    return (agg.join(F.broadcast(names), "_j").join(values, ["row_id", "_j"])
-            .select("row_id", "feature", "value", "attribution"))
+    # One seeded ordering per pair: features sorted by a 64-bit hash of
+    # (seed, row, background row, feature) whose low bits are replaced by the
+    # feature's position, so keys are distinct and sort as plain longs.
+    low = (1 << max(1, (d - 1).bit_length())) - 1
+    pairs = pairs.withColumn("_keys", F.array(*[
+        F.xxhash64(F.lit(seed), "row_id", "_bg", F.lit(j)).bitwiseAND(F.lit(~low))
+        .bitwiseOR(F.lit(j)) for j in range(d)]))
+    pairs = pairs.withColumn("_sorted", F.sort_array("_keys"))
+
+    # Step k of the walk switches the features holding the k smallest keys
+    # to the explained row's values; all d + 1 steps are scored in one array
+    # per pair. A feature's change is the score step at its place in the
+    # ordering, summed per explained row: the pairs of a row are made in one
+    # task, so the sums combine map-side and nothing else is shuffled.
+    def at_step(k: int) -> Column:
+        if k == 0:
+            return scorer({f: F.col("_z")[idx[f]] for f in features})
+        last = F.col("_sorted")[k - 1]
+        return scorer({f: F.when(F.col("_keys")[idx[f]] <= last, F.col("_x")[idx[f]])
+                       .otherwise(F.col("_z")[idx[f]]) for f in features})
+    walk = pairs.select("row_id", "_keys", "_sorted",
+                        F.array(*[at_step(k) for k in range(d + 1)]).alias("_s"))
+    place = [F.array_position("_sorted", F.col("_keys")[j]).cast("int") for j in range(d)]
+    sums = walk.groupBy("row_id").agg(*[
+        F.sum(F.col("_s")[p] - F.col("_s")[p - 1]).alias(f"_a{j}")
+        for j, p in enumerate(place)])
+    per_feature = F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col("_x")[j].alias("value"),
+                 (F.col(f"_a{j}") / F.lit(float(n_bg))).alias("attribution"))
+        for j, f in enumerate(features)])
+    return (sums.join(ex, "row_id")
+            .select("row_id", F.explode(per_feature).alias("_o"))
+            .select("row_id", "_o.feature", "_o.value", "_o.attribution"))
 
 
 def background_shapley_values(spark: SparkSession, data_dir: str,
