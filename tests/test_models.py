@@ -69,6 +69,33 @@ def test_background_attributions_are_exact_for_a_linear_scorer(spark, sf001):
         assert np.abs(part["attribution"].to_numpy() - expected.to_numpy()).max() < 1e-9
 
 
+def test_background_attributions_add_up_for_a_nonlinear_scorer(spark, sf001):
+    df = features.read_features(spark, sf001)
+    feats = features.select_features_of(df.columns)
+    val = features.usable_rows(df, feats).select("row_id", *feats)
+    explained = features.seeded_sample(val, 15)
+    background = features.seeded_sample(val, 8, seed=9)
+
+    def interacting(cols):
+        return (cols["founderCount"] * cols["topic_prob_3"]
+                + F.greatest(cols["company_age"], F.lit(3.0)) * F.lit(0.1))
+
+    def plain(frame):
+        return (frame["founderCount"] * frame["topic_prob_3"]
+                + np.maximum(frame["company_age"], 3.0) * 0.1)
+
+    out = explain.background_attributions(explained, background, feats, interacting).toPandas()
+    assert len(out) == 15 * len(feats)
+    assert not out.duplicated(["row_id", "feature"]).any()
+    ex = explained.toPandas().set_index("row_id")
+    bg_mean = plain(background.toPandas()).mean()
+    totals = out.groupby("row_id")["attribution"].sum()
+    expected = plain(ex.loc[totals.index]) - bg_mean
+    assert np.abs(totals.to_numpy() - expected.to_numpy()).max() < 1e-6
+    untouched = out[~out["feature"].isin(["founderCount", "topic_prob_3", "company_age"])]
+    assert (untouched["attribution"].abs() < 1e-12).all()
+
+
 def test_network_stops_after_patience_with_contiguous_history(spark, sf0001):
     from venturelens.learn import mlp
 

@@ -40,6 +40,8 @@ STAND_IN_WEIGHTS = {"founderCount": 0.08, "has_executive_experience": 0.25,
                     "topic_prob_3": 0.5}
 N_EXPLAINED = 1000
 N_BACKGROUND = 100
+# Largest background that is broadcast and paired with every explained row.
+MAX_BACKGROUND = 10000
 TOP_DEPENDENCE = 10
 
 
@@ -133,6 +135,8 @@ def background_attributions(explained: DataFrame, background: DataFrame,
     d = len(features)
     idx = {f: i for i, f in enumerate(features)}
     n_bg = background.count()
+    if n_bg > MAX_BACKGROUND:
+        raise ValueError(f"background of {n_bg} rows exceeds {MAX_BACKGROUND}; sample it first")
     # Feature values travel as one array per row: a flat column per feature,
     # background value and key would push a wide table past the field limit
     # of whole-stage code generation.
@@ -145,37 +149,45 @@ def background_attributions(explained: DataFrame, background: DataFrame,
              .join(F.broadcast(bg), "_bg"))
     # One seeded ordering per pair: features sorted by a 64-bit hash of
     # (seed, row, background row, feature) whose low bits are replaced by the
-    # feature's position, so keys are distinct and sort as plain longs.
+    # feature's position, so keys are distinct, sort as plain longs, and the
+    # sorted keys' low bits give the features in walk order.
     low = (1 << max(1, (d - 1).bit_length())) - 1
-    pairs = pairs.withColumn("_keys", F.array(*[
+    keys = F.array(*[
         F.xxhash64(F.lit(seed), "row_id", "_bg", F.lit(j)).bitwiseAND(F.lit(~low))
-        .bitwiseOR(F.lit(j)) for j in range(d)]))
-    pairs = pairs.withColumn("_sorted", F.sort_array("_keys"))
-
-    # Step k of the walk switches the features holding the k smallest keys
-    # to the explained row's values; all d + 1 steps are scored in one array
-    # per pair. A feature's change is the score step at its place in the
-    # ordering, summed per explained row: the pairs of a row are made in one
-    # task, so the sums combine map-side and nothing else is shuffled.
-    def at_step(k: int) -> Column:
-        if k == 0:
-            return scorer({f: F.col("_z")[idx[f]] for f in features})
-        last = F.col("_sorted")[k - 1]
-        return scorer({f: F.when(F.col("_keys")[idx[f]] <= last, F.col("_x")[idx[f]])
-                       .otherwise(F.col("_z")[idx[f]]) for f in features})
-    walk = pairs.select("row_id", "_keys", "_sorted",
-                        F.array(*[at_step(k) for k in range(d + 1)]).alias("_s"))
-    place = [F.array_position("_sorted", F.col("_keys")[j]).cast("int") for j in range(d)]
-    sums = walk.groupBy("row_id").agg(*[
-        F.sum(F.col("_s")[p] - F.col("_s")[p - 1]).alias(f"_a{j}")
-        for j, p in enumerate(place)])
-    per_feature = F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col("_x")[j].alias("value"),
-                 (F.col(f"_a{j}") / F.lit(float(n_bg))).alias("attribution"))
-        for j, f in enumerate(features)])
-    return (sums.join(ex, "row_id")
-            .select("row_id", F.explode(per_feature).alias("_o"))
-            .select("row_id", "_o.feature", "_o.value", "_o.attribution"))
+        .bitwiseOR(F.lit(j)) for j in range(d)])
+    pairs = pairs.select(
+        "row_id", "_x", "_z",
+        F.transform(F.sort_array(keys), lambda k: k.bitwiseAND(F.lit(low)).cast("int"))
+        .alias("_order"))
+    pairs = pairs.select("row_id", "_x", "_z", "_order", F.array(*[
+        F.array_position("_order", F.lit(j)).cast("int") for j in range(d)]).alias("_rank"))
+
+    # Step k of the walk (0..d) holds the explained row's values for the
+    # features ranked k or earlier and the background row's for the rest; each
+    # step is one row, scored once. The score at step k is credited to the
+    # feature switched at step k and debited from the one switched next, so a
+    # feature's sum over a row's pairs is its total change in score. The steps
+    # of a row are made in one task, so the sums combine map-side.
+    steps = pairs.select("row_id", "_x", "_z", "_order", "_rank",
+                         F.explode(F.sequence(F.lit(0), F.lit(d))).alias("_k"))
+    steps = steps.select("row_id", "_order", "_k", scorer({
+        f: F.when(F.col("_rank")[idx[f]] <= F.col("_k"), F.col("_x")[idx[f]])
+        .otherwise(F.col("_z")[idx[f]]) for f in features}).alias("_s"))
+    credit = F.when(F.col("_k") > 0, F.array(F.struct(
+        F.element_at("_order", F.col("_k")).alias("_f"), F.col("_s").alias("_v"))))
+    debit = F.when(F.col("_k") < d, F.array(F.struct(
+        F.element_at("_order", F.col("_k") + 1).alias("_f"), (-F.col("_s")).alias("_v"))))
+    moves = steps.select("row_id", F.explode(F.concat(
+        F.coalesce(credit, F.array().cast("array<struct<_f:int,_v:double>>")),
+        F.coalesce(debit, F.array().cast("array<struct<_f:int,_v:double>>")))).alias("_m"))
+    sums = (moves.groupBy("row_id", F.col("_m._f").alias("_f"))
+            .agg(F.sum(F.col("_m._v")).alias("_a")))
+    names = explained.sparkSession.createDataFrame(list(enumerate(features)),
+                                                   "_f int, feature string")
+    return (sums.join(F.broadcast(names), "_f").join(ex, "row_id")
+            .select("row_id", "feature",
+                    F.element_at("_x", F.col("_f") + 1).alias("value"),
+                    (F.col("_a") / F.lit(float(n_bg))).alias("attribution")))
 
 
 def background_shapley_values(spark: SparkSession, data_dir: str,
