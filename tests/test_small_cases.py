@@ -140,6 +140,15 @@ def test_auc_counts_ties_half(six_pairs):
     assert evaluation.roc_auc_of(six_pairs).first().auc == pytest.approx(7 / 9)
 
 
+@pytest.mark.parametrize("bounds", [[], [0.5], [0.1, 0.8], [-1.0, 0.45, 0.5, 0.85, 2.0]])
+def test_auc_is_exact_whatever_the_cut_points(spark, six_pairs, bounds):
+    grouped = six_pairs.withColumn("g", F.lit(1)).unionByName(
+        six_pairs.withColumn("g", F.lit(2)).withColumn("score", 1.0 - F.col("score")))
+    got = {r.g: r.auc for r in evaluation.roc_auc_of(grouped, ["g"], bounds=bounds).collect()}
+    assert got[1] == pytest.approx(7 / 9)
+    assert got[2] == pytest.approx(1 - 7 / 9)
+
+
 def test_auc_is_null_for_one_class(spark):
     df = spark.createDataFrame([(1, 1, 0.3), (2, 1, 0.4)], "row_id long, label int, score double")
     assert evaluation.roc_auc_of(df).first().auc is None

@@ -29,7 +29,7 @@ from pyspark.sql import Window
 from venturelens.functions.columns import seeded_hash
 from venturelens.learn.trees import model_rows, trees_for
 from venturelens.operators import features as fx
-from venturelens.operators.evaluation import roc_auc_of
+from venturelens.operators.evaluation import roc_auc_of, score_bounds
 from venturelens.operators.ordered import bucket_count
 from venturelens.session import ship_package, use_utc
 
@@ -226,7 +226,11 @@ def permutation_drops(rows: DataFrame, features: list[str], scorer: Scorer = sta
 
     base_cols = {f: F.col(f).cast("double") for f in features}
     base = score(rows, base_cols, ["label"]).select("label", "score")
-    base_auc = roc_auc_of(base).first()["auc"]
+    # Shuffling one feature leaves the score distribution close to the
+    # unshuffled one, so the unshuffled quantiles cut every (feature,
+    # repeat) group into even prefix-sum buckets.
+    bounds = score_bounds(base, bucket_count(n))
+    base_auc = roc_auc_of(base, bounds=bounds).first()["auc"]
     rep = rows.withColumn("_r", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     h = seeded_hash(seed, F.concat_ws(":", F.col("_r").cast("string"),
                                       F.col("row_id").cast("string")))
@@ -241,7 +245,7 @@ def permutation_drops(rows: DataFrame, features: list[str], scorer: Scorer = sta
     cols = {f: F.when(F.col("_f") == idx[f], F.col(f"_p_{f}").cast("double"))
             .otherwise(F.col(f).cast("double")) for f in features}
     scored = score(one, cols, ["_f", "_r", "label"]).select("_f", "_r", "label", "score")
-    aucs = roc_auc_of(scored, ["_f", "_r"]).select(
+    aucs = roc_auc_of(scored, ["_f", "_r"], bounds=bounds).select(
         "_f", "_r", (F.lit(base_auc) - F.col("auc")).alias("drop"))
     names = rows.sparkSession.createDataFrame(list(enumerate(features)), "_f int, feature string")
     return (aucs.groupBy("_f").agg(F.avg("drop").alias("mean_drop"),

@@ -151,25 +151,46 @@ def classification_report_of(scored: DataFrame,
 
 
 def score_histogram(scored: DataFrame, groups: list[str] | None = None,
-                    n_buckets: int | None = None) -> DataFrame:
+                    n_buckets: int | None = None,
+                    bounds: list[float] | None = None) -> DataFrame:
     """Positives and negatives per (groups, distinct score), with running
     counts from the highest score down: ``cum_pos`` and ``cum_neg`` count
     rows scored at or above the score, ``total_pos`` and ``total_neg`` the
-    group totals."""
+    group totals.
+
+    ``bounds``, ascending score cut points shared by all groups, replace the
+    per-group quantile pass that sizes the prefix-sum buckets; any cut
+    points give exact counts, good ones only balance the buckets."""
     g = list(groups or [])
     hist = scored.groupBy(*g, "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") != 1).alias("neg"))
+    bucket = None
+    if bounds is not None:
+        cuts = F.array(*[F.lit(float(b)) for b in bounds])
+        bucket = F.size(F.filter(cuts, lambda b: b < F.col("score")))
+        n_buckets = len(bounds) + 1
     return running_counts(hist, g, "score", ["pos", "neg"], descending=True,
-                          n_buckets=n_buckets)
+                          n_buckets=n_buckets, bucket=bucket)
+
+
+def score_bounds(scored: DataFrame, n_buckets: int) -> list[float]:
+    """Distinct approximate quantiles of ``score``: cut points that split a
+    score column, or any column scored alike, into about ``n_buckets``
+    even buckets."""
+    fractions = [i / n_buckets for i in range(1, n_buckets)]
+    row = scored.agg(F.percentile_approx("score", fractions, 10000).alias("q")).first()
+    return sorted({float(q) for q in (row["q"] or [])})
 
 
 def roc_auc_of(scored: DataFrame, groups: list[str] | None = None,
-               n_buckets: int | None = None) -> DataFrame:
+               n_buckets: int | None = None,
+               bounds: list[float] | None = None) -> DataFrame:
     """Exact ROC AUC with ties counting half; NULL for a one-class group.
-    ``n_buckets`` skips sizing the prefix-sum buckets from a count."""
+    ``n_buckets`` skips sizing the prefix-sum buckets from a count;
+    ``bounds`` (see ``score_histogram``) also skips the quantile pass."""
     g = list(groups or [])
-    h = score_histogram(scored, g, n_buckets)
+    h = score_histogram(scored, g, n_buckets, bounds)
     neg_below = F.col("total_neg") - F.col("cum_neg")
     pairs = F.col("pos") * (2 * neg_below + F.col("neg"))
     agg = h.groupBy(*g).agg(
