@@ -172,6 +172,33 @@ def test_curves_do_not_change_with_many_buckets(six_pairs):
     assert a == b == [(0.1, 3), (0.5, 3), (0.8, 2), (0.9, 1)]
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_counts_agree_with_given_buckets_and_null_keys(spark, descending):
+    from venturelens.operators.ordered import running_counts, span_bucket
+    keys = [None, 1, 2, 3, 7, 8, 20, 21, 22, 40]
+    rows = [("a", k, 1) for k in keys] + [("b", k, 2) for k in keys[:4]]
+    df = spark.createDataFrame(rows, "g string, k long, n long")
+
+    def counts(frame):
+        return sorted(((r.g, -1 if r.k is None else r.k), (r.cum_n, r.total_n))
+                      for r in frame.collect())
+
+    by_quantile = counts(running_counts(df, ["g"], "k", ["n"], descending=descending,
+                                        n_buckets=3))
+    by_span = counts(running_counts(df, ["g"], "k", ["n"], descending=descending,
+                                    bucket=span_bucket("k", span=5)))
+    assert by_quantile == by_span
+    # NULL keys come first ascending and last descending.
+    for (g, k), (cum, total) in by_span:
+        own = [(-1 if kk is None else kk, n) for gg, kk, n in rows if gg == g]
+        if descending:
+            upto = [n for kk, n in own if k == -1 or (kk != -1 and kk >= k)]
+        else:
+            upto = [n for kk, n in own if kk <= k]
+        assert cum == sum(upto)
+        assert total == sum(n for _, n in own)
+
+
 def _calls(spark, rows):
     return spark.createDataFrame(rows, schemas.API_CALLS)
 

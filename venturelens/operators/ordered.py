@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 _GROUP = "_grp"
+_LOWEST = -(1 << 62)
 
 
 def _group_cols(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]:
@@ -27,6 +28,12 @@ def _group_cols(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(_GROUP, F.lit(0)), [_GROUP]
 
 
+def span_bucket(key: str, span: int = 500_000) -> Column:
+    """Buckets of ``span`` consecutive key values: for a key unique within
+    its group, no bucket holds more than ``span`` rows."""
+    return F.floor(F.col(key) / F.lit(span))
+
+
 def bucket_count(n_rows: int, rows_per_bucket: int = 500_000,
                  least: int = 16, most: int = 1024) -> int:
     """Buckets for a prefix sum over n_rows, so each bucket fits one task."""
@@ -43,15 +50,17 @@ def running_counts(hist: DataFrame, groups: list[str], key: str,
     Rows are cut into buckets by the key: by approximate quantiles of the
     key per group, or by the given ``bucket`` expression when the caller
     knows an even split (it must not decrease as the key grows). Without
-    ``n_buckets`` the bucket count follows the number of rows.
+    either, the bucket count follows the number of rows.
     """
     df, gcols = _group_cols(hist, groups)
     ties = list(tiebreak or [])
-    if n_buckets is None:
-        n_buckets = bucket_count(df.count())
     if bucket is not None:
-        df = df.withColumn("_bucket", bucket.cast("long"))
+        # A NULL key sorts first ascending and last descending: its bucket
+        # goes below every other.
+        df = df.withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(_LOWEST)))
     else:
+        if n_buckets is None:
+            n_buckets = bucket_count(df.count())
         fractions = [i / n_buckets for i in range(1, n_buckets)]
         bounds = (df.groupBy(*gcols)
                   .agg(F.percentile_approx(key, fractions, 10000).alias("_bounds")))
@@ -60,7 +69,7 @@ def running_counts(hist: DataFrame, groups: list[str], key: str,
                           F.size(F.filter("_bounds", lambda b: b < F.col(key))).cast("long"))
               .drop("_bounds"))
     if descending:
-        df = df.withColumn("_bucket", F.lit(n_buckets) - F.col("_bucket"))
+        df = df.withColumn("_bucket", -F.col("_bucket"))
         order = [F.col(c).desc() for c in [key] + ties]
     else:
         order = [F.col(c).asc() for c in [key] + ties]
