@@ -112,3 +112,18 @@ def test_network_stops_after_patience_with_contiguous_history(spark, sf0001):
     top = max(v for v in val_auc.values() if v is not None)
     assert best == min(e for e, v in val_auc.items() if v == top)
     assert model is not None
+
+
+def test_forest_selection_keeps_features_at_or_above_the_threshold(spark, sf001):
+    by_median = trees.select_by_forest(spark, sf001, trees=20, max_depth=4).toPandas()
+    _, feats = trees.tree_table(spark, sf001)
+    assert sorted(by_median["feature"]) == sorted(feats)
+    assert by_median["importance"].sum() == pytest.approx(1.0)
+    cut = np.median(by_median["importance"])
+    assert (by_median["selected"] == (by_median["importance"] >= cut)).all()
+    by_mean = trees.select_by_forest(spark, sf001, threshold="mean", trees=20,
+                                     max_depth=4).toPandas()
+    assert (by_mean["selected"] == (by_mean["importance"] >= by_mean["importance"].mean())).all()
+    everything = trees.select_by_forest(spark, sf001, threshold=0.0, trees=20,
+                                        max_depth=4).toPandas()
+    assert everything["selected"].all()

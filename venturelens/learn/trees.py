@@ -558,9 +558,11 @@ def select_by_forest(spark: SparkSession, data_dir: str, threshold: str | float
     """Random-forest importances on the train split and the features at or
     above the median, mean or a given importance."""
     rows, feats = tree_table(spark, data_dir)
+    # Deep trees: caching each row's node id saves walking every tree from
+    # its root at each level; the cached ids are checkpointed periodically.
     model = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed,
-                                   featuresCol="features", labelCol="label").fit(
-        _split(rows, "train"))
+                                   cacheNodeIds=True, featuresCol="features",
+                                   labelCol="label").fit(_split(rows, "train"))
     imp = model.featureImportances.toArray()
     if threshold == "median":
         cut = float(np.median(imp))
