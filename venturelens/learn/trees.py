@@ -137,11 +137,15 @@ def score_rows(spark: SparkSession, ens: Ensemble, rows: DataFrame,
     return rows.select(*keep, "x").mapInPandas(run, schema)
 
 
-def staged_scores(spark: SparkSession, ens: Ensemble, rows: DataFrame) -> DataFrame:
-    """(row_id, label, round, score) for every boosting round."""
+def staged_scores(spark: SparkSession, ens: Ensemble, rows: DataFrame,
+                  group: str | None = None) -> DataFrame:
+    """(row_id, label, round, score) for every boosting round, with the
+    string column ``group`` carried along when given."""
     ship_package(spark)
     bc = spark.sparkContext.broadcast(ens)
-    schema = "row_id bigint, label double, round int, score double"
+    keep = ["row_id", "label"] + ([group] if group else [])
+    schema = "row_id bigint, label double, round int, score double" + (
+        f", {group} string" if group else "")
 
     def run(batches):
         e = bc.value
@@ -151,28 +155,33 @@ def staged_scores(spark: SparkSession, ens: Ensemble, rows: DataFrame) -> DataFr
             x = np.stack(pdf["x"].to_numpy())
             margins = e.staged_margins(x)
             n, t = margins.shape
-            yield pd.DataFrame({
+            out = {
                 "row_id": np.repeat(pdf["row_id"].to_numpy(), t),
                 "label": np.repeat(pdf["label"].to_numpy(), t),
                 "round": np.tile(np.arange(1, t + 1, dtype=np.int32), n),
-                "score": (1.0 / (1.0 + np.exp(-2.0 * margins))).reshape(-1)})
+                "score": (1.0 / (1.0 + np.exp(-2.0 * margins))).reshape(-1)}
+            if group:
+                out[group] = np.repeat(pdf[group].to_numpy(), t)
+            yield pd.DataFrame(out)
 
-    return rows.select("row_id", "label", "x").mapInPandas(run, schema)
+    return rows.select(*keep, "x").mapInPandas(run, schema)
 
 
 def round_metrics(spark: SparkSession, ens: Ensemble, rows: DataFrame,
-                  n_rows: int | None = None) -> pd.DataFrame:
-    """Log loss and AUC after every round; one row per round reaches the
-    Spark driver. ``n_rows`` (the row count, when known) sizes the AUC
-    buckets without another count."""
-    staged = staged_scores(spark, ens, rows).cache()
+                  n_rows: int | None = None, group: str | None = None) -> pd.DataFrame:
+    """Log loss and AUC after every round (per value of ``group`` when
+    given); one row per round and group reaches the Spark driver.
+    ``n_rows`` (the row count, when known) sizes the AUC buckets without
+    another count."""
+    g = [group] if group else []
+    staged = staged_scores(spark, ens, rows, group).cache()
     n_buckets = bucket_count(n_rows * ens.n_trees) if n_rows is not None else None
     p = F.least(F.greatest(F.col("score"), F.lit(1e-15)), F.lit(1 - 1e-15))
-    loss = staged.groupBy("round").agg(F.avg(
+    loss = staged.groupBy(*g, "round").agg(F.avg(
         -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))).alias("logloss"))
-    auc = roc_auc_of(staged.select("round", F.col("label").cast("int").alias("label"),
-                                   "score"), ["round"], n_buckets).select("round", "auc")
-    out = loss.join(auc, "round").orderBy("round").toPandas()
+    auc = roc_auc_of(staged.select(*g, "round", F.col("label").cast("int").alias("label"),
+                                   "score"), [*g, "round"], n_buckets).select(*g, "round", "auc")
+    out = loss.join(auc, [*g, "round"]).orderBy(*g, "round").toPandas()
     staged.unpersist()
     return out
 
@@ -191,19 +200,28 @@ def fit_trees(spark: SparkSession, train: DataFrame, val: DataFrame, features: l
     prm = params or TreeParams()
     data = _weighted(train, prm.pos_weight)
     n_val = val.count()
+    # With the training history wanted, training and validation rows are
+    # measured in the same pass.
+    both = (train.withColumn("_split", F.lit("train"))
+            .unionByName(val.withColumn("_split", F.lit("val")))) if with_train_history else None
     rounds = min(first, max_rounds)
     while True:
         model = prm.estimator(rounds, seed).fit(data)
         ens = from_model(spark, model, len(features))
-        hist = round_metrics(spark, ens, val, n_val)
+        if both is None:
+            hist = round_metrics(spark, ens, val, n_val)
+        else:
+            per_split = round_metrics(spark, ens, both, n_val, group="_split")
+            hist = (per_split[per_split["_split"] == "val"].drop(columns="_split")
+                    .reset_index(drop=True))
         best = _best(hist["auc"])
         if best + patience <= rounds or rounds >= max_rounds:
             break
         rounds = min(max_rounds, rounds * 2)
     hist = hist.rename(columns={"logloss": "val_logloss", "auc": "val_auc"})
-    if with_train_history:
-        th = round_metrics(spark, ens, train).rename(
-            columns={"logloss": "train_logloss", "auc": "train_auc"})
+    if both is not None:
+        th = (per_split[per_split["_split"] == "train"].drop(columns="_split")
+              .rename(columns={"logloss": "train_logloss", "auc": "train_auc"}))
         hist = hist.merge(th, on="round")
     return FittedTrees(ens.truncate(best), model, features, best, rounds, prm, hist)
 
