@@ -169,7 +169,6 @@ def score_histogram(scored: DataFrame, groups: list[str] | None = None,
     if bounds is not None:
         cuts = F.array(*[F.lit(float(b)) for b in bounds])
         bucket = F.size(F.filter(cuts, lambda b: b < F.col("score")))
-        n_buckets = len(bounds) + 1
     return running_counts(hist, g, "score", ["pos", "neg"], descending=True,
                           n_buckets=n_buckets, bucket=bucket)
 
