@@ -127,3 +127,17 @@ def test_forest_selection_keeps_features_at_or_above_the_threshold(spark, sf001)
     everything = trees.select_by_forest(spark, sf001, threshold=0.0, trees=20,
                                         max_depth=4).toPandas()
     assert everything["selected"].all()
+
+
+def test_staged_scores_do_not_depend_on_the_batch_cut(spark, small, monkeypatch):
+    rows, feats = small
+    model = GBTClassifier(maxIter=6, maxDepth=2, seed=3).fit(rows)
+    ens = ensemble.from_model(spark, model, len(feats))
+    whole = trees.staged_scores(spark, ens, rows, "split").toPandas()
+    monkeypatch.setattr(trees, "STAGED_BATCH_ROWS", 13)
+    cut = trees.staged_scores(spark, ens, rows, "split").toPandas()
+    key = ["row_id", "round", "split"]
+    whole = whole.sort_values(key).reset_index(drop=True)
+    cut = cut.sort_values(key).reset_index(drop=True)
+    assert len(whole) == rows.count() * 6
+    assert whole.equals(cut)

@@ -45,6 +45,8 @@ FIRST_CHUNK = 100
 TRIAL_ROUNDS = 12
 TRIAL_PATIENCE = 4
 PARALLEL_FITS = 8
+# Most (row, round) scores one Arrow batch of staged scores holds.
+STAGED_BATCH_ROWS = 1_000_000
 
 
 @dataclass
@@ -149,20 +151,23 @@ def staged_scores(spark: SparkSession, ens: Ensemble, rows: DataFrame,
 
     def run(batches):
         e = bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["x"].to_numpy())
-            margins = e.staged_margins(x)
-            n, t = margins.shape
-            out = {
-                "row_id": np.repeat(pdf["row_id"].to_numpy(), t),
-                "label": np.repeat(pdf["label"].to_numpy(), t),
-                "round": np.tile(np.arange(1, t + 1, dtype=np.int32), n),
-                "score": (1.0 / (1.0 + np.exp(-2.0 * margins))).reshape(-1)}
-            if group:
-                out[group] = np.repeat(pdf[group].to_numpy(), t)
-            yield pd.DataFrame(out)
+        # Each input row becomes one output row per round: input batches are
+        # cut so that no output batch exceeds STAGED_BATCH_ROWS rows.
+        step = max(1, STAGED_BATCH_ROWS // max(1, e.n_trees))
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                pdf = batch.iloc[start:start + step]
+                x = np.stack(pdf["x"].to_numpy())
+                margins = e.staged_margins(x)
+                n, t = margins.shape
+                out = {
+                    "row_id": np.repeat(pdf["row_id"].to_numpy(), t),
+                    "label": np.repeat(pdf["label"].to_numpy(), t),
+                    "round": np.tile(np.arange(1, t + 1, dtype=np.int32), n),
+                    "score": (1.0 / (1.0 + np.exp(-2.0 * margins))).reshape(-1)}
+                if group:
+                    out[group] = np.repeat(pdf[group].to_numpy(), t)
+                yield pd.DataFrame(out)
 
     return rows.select(*keep, "x").mapInPandas(run, schema)
 
