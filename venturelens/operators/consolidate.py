@@ -35,15 +35,26 @@ def success_label(acquired: str = "isAcquired", exited: str = "isExited") -> Col
 def consolidated(profiles: DataFrame, rounds: DataFrame,
                  founder_lists: DataFrame) -> DataFrame:
     """One flat row per company with a profile."""
-    base = enrich.merge_latest(profiles).select(
+    firsts = enrich.first_rounds(rounds).select(
+        "company_id", F.size("rounds").alias("round_count"), "total_amount")
+    return consolidate_rows(enrich.merge_latest(profiles), firsts, founder_lists)
+
+
+def consolidate_rows(latest_profiles: DataFrame, round_totals: DataFrame,
+                     founder_lists: DataFrame) -> DataFrame:
+    """One flat row per row of ``latest_profiles`` (one latest profile per
+    company), with ``round_totals`` (company_id, round_count, total_amount
+    over the first page of rounds) and the founders of the latest founder
+    list. Collection runs pass the profile and funding tables they stored."""
+    base = latest_profiles.select(
         "company_id", "name", "country", "region",
         F.year("founded").cast("int").alias("founded_year"),
         "headcount", "totalFunding", "isAcquired", "isExited")
     valid = F.filter("founders", lambda f: f["id"].isNotNull() & (f["id"] != ""))
     founders = enrich.latest_founders(founder_lists).select(
         "company_id", F.size(valid).alias("_fc"))
-    firsts = enrich.first_rounds(rounds).select(
-        "company_id", F.size("rounds").alias("_rc"), "total_amount")
+    firsts = round_totals.select("company_id", F.col("round_count").alias("_rc"),
+                                 "total_amount")
     out = base.join(founders, "company_id", "left").join(firsts, "company_id", "left")
     return out.select(
         "company_id", "name", "country", "region", "founded_year", "headcount",

@@ -45,8 +45,8 @@ def full_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     companies = _resume(spark, f"{root}/company", ids, "company_id",
                         lambda todo: enrich.enrich_companies(todo, profiles))
-    _resume(spark, f"{root}/funding", ids, "company_id",
-            lambda todo: enrich.attach_rounds(todo, rounds))
+    funding = _resume(spark, f"{root}/funding", ids, "company_id",
+                      lambda todo: enrich.attach_rounds(todo, rounds))
     _resume(spark, f"{root}/founders", ids, "company_id",
             lambda todo: enrich.attach_founders(todo, founder_lists))
     links = spark.read.parquet(write_version(spark, f"{root}/founder_links",
@@ -62,8 +62,10 @@ def full_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     n_linked = (links.select("company_id", "person_id").distinct()
                 .join(people.select("person_id"), "person_id")
                 .groupBy("company_id").agg(F.count(F.lit(1)).alias("n_linked_persons")))
-    rows = (consolidate.consolidated(profiles, rounds, founder_lists)
-            .join(companies.select("company_id"), "company_id", "left_semi")
+    # The stored company and funding tables already hold each cohort
+    # company's latest profile and first page of rounds; founder counts take
+    # the whole latest list, which the stored founder table caps.
+    rows = (consolidate.consolidate_rows(companies, funding, founder_lists)
             .join(n_linked, "company_id", "left")
             .withColumn("n_linked_persons",
                         F.coalesce(F.col("n_linked_persons"), F.lit(0)).cast("long")))
