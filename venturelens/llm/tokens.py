@@ -56,6 +56,7 @@ class _Memory(dict):
     def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], int | bytes]) -> None:
         super().__init__()
         self.tokenizer, self.value = tokenizer, value
+        self.long: list[str] = []
 
     def learn(self, units: set[str]) -> None:
         if len(self) > REMEMBERED:
@@ -63,11 +64,12 @@ class _Memory(dict):
         new = [unit for unit in units if unit not in self]
         for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[unit] = self.value(found.ids)
+        self.long += [unit for unit in new if len(unit) > LONGEST_REMEMBERED]
 
-    def forget_long(self, units: set[str]) -> None:
-        for unit in units:
-            if len(unit) > LONGEST_REMEMBERED:
-                del self[unit]
+    def forget_long(self) -> None:
+        for unit in self.long:
+            self.pop(unit, None)
+        self.long.clear()
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -92,16 +94,33 @@ def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
         yield group
 
 
+def _parts(word: str, folds: bool) -> tuple[str, str]:
+    """A word and the full stop or comma behind its last letter, which never share a token.
+
+    Words that differ in case only count as one where the vocabulary `folds` case.
+    """
+    cut = len(word) - (word[-1:] in (".", ",") and word[-2:-1].isalpha())
+    stem = word[:cut]
+    return stem.lower() if folds and stem.isascii() and "<" not in stem else stem, word[cut:]
+
+
 def word_ids(vocabulary: str, texts: Iterable[str | None]) -> Iterator[bytes]:
     """Ids of each text as little-endian 32-bit numbers, for vocabularies that drop white space."""
     memory = _memory(vocabulary, _packed)
+    memory.learn({"A", "a"})
+    folds = memory["A"] == memory["a"]
     for group in _groups(texts):
         split = [text.replace("\n", " ").split(" ") for text in group]
         seen = set().union(*split)
-        memory.learn(seen)
+        parts = {word: _parts(word, folds) for word in seen if word not in memory}
+        plain = {part for pair in parts.values() for part in pair}
+        memory.learn(seen | plain if len(memory) > REMEMBERED else plain)
+        for word, (stem, mark) in parts.items():
+            memory[word] = memory[stem] + memory[mark]
+        memory.long += [word for word in parts if len(word) > LONGEST_REMEMBERED]
         for words in split:
             yield b"".join(map(memory.__getitem__, words))
-        memory.forget_long(seen)
+        memory.forget_long()
 
 
 def _units(text: str) -> list[str]:
@@ -123,7 +142,7 @@ def count_tokens(vocabulary: str, texts: Iterable[str | None], huge: int = HUGE_
                 yield sum(map(len, encode_overlapping(tokenizer, text, huge)))
             else:
                 yield sum(map(memory.__getitem__, units))
-        memory.forget_long(seen)
+        memory.forget_long()
 
 
 def encode_overlapping(tokenizer: Tokenizer, text: str, chunk: int = HUGE_CHARS,
