@@ -29,7 +29,7 @@ CONTEXT_TOKENS = 1024
 HUGE_CHARS = 32_768
 OVERLAP_CHARS = 256
 BATCH_CHARS = 2 << 20
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
 
 #: A white-space character after a visible one: no token spans this place.
