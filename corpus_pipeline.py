@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from venturelens.llm import jobs, line_dedup, minhash, mixing, packing, quality
 
 
+#: Workers keep what they remember while other stages run beside it, so this is less than usual.
+REMEMBERED_WORDS = 150_000
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are no usual text of any language."""
     return quality.keep_sound(docs, quality.language_references(docs))
@@ -42,7 +46,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the documents and give each piece its place in a training sequence."""
-    return packing.pack(packing.cut(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    return packing.pack(packing.cut(docs, tokenizer, remembered=REMEMBERED_WORDS))
 
 
 STAGES = [

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venturelens.llm import jobs
-from venturelens.llm.tokens import read_vocabulary, strings, word_ids
+from venturelens.llm.tokens import REMEMBERED, read_vocabulary, strings, word_ids
 from venturelens.session import ship_package
 
 CAPACITY = 4096
@@ -83,13 +83,14 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, in
 
 
 def cut(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = CAPACITY,
-        id_column: str = "doc_id") -> DataFrame:
+        id_column: str = "doc_id", remembered: int = REMEMBERED) -> DataFrame:
     """Token pieces of at most `capacity` ids: id, piece, start, length, ids_crc32.
 
     `tokenizer` is the path of a BPE vocabulary that drops white space. Every
     document is its ids followed by `end_id`; null and empty texts have
     `end_id` alone. Only documents longer than `capacity` are cut. The checksum
     is over the piece's ids as unsigned little-endian 32-bit numbers.
+    Each worker remembers the ids of about `remembered` words, at 200 bytes a word.
     """
     vocabulary = read_vocabulary(tokenizer)
 
@@ -97,7 +98,7 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = C
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for i, ids in enumerate(word_ids(vocabulary, strings(batch.column(1)))):
+            for i, ids in enumerate(word_ids(vocabulary, strings(batch.column(1)), remembered)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]

@@ -29,7 +29,7 @@ CONTEXT_TOKENS = 1024
 HUGE_CHARS = 32_768
 OVERLAP_CHARS = 256
 BATCH_CHARS = 2 << 20
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 LONGEST_REMEMBERED = 64
 
 #: A white-space character after a visible one: no token spans this place.
@@ -58,8 +58,8 @@ class _Memory(dict):
         self.tokenizer, self.value = tokenizer, value
         self.long: list[str] = []
 
-    def learn(self, units: set[str]) -> None:
-        if len(self) > REMEMBERED:
+    def learn(self, units: set[str], most: int = REMEMBERED) -> None:
+        if len(self) > most:
             self.clear()
         new = [unit for unit in units if unit not in self]
         for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
@@ -104,7 +104,7 @@ def _parts(word: str, folds: bool) -> tuple[str, str]:
     return stem.lower() if folds and stem.isascii() and "<" not in stem else stem, word[cut:]
 
 
-def word_ids(vocabulary: str, texts: Iterable[str | None]) -> Iterator[bytes]:
+def word_ids(vocabulary: str, texts: Iterable[str | None], remembered: int = REMEMBERED) -> Iterator[bytes]:
     """Ids of each text as little-endian 32-bit numbers, for vocabularies that drop white space."""
     memory = _memory(vocabulary, _packed)
     memory.learn({"A", "a"})
@@ -114,7 +114,7 @@ def word_ids(vocabulary: str, texts: Iterable[str | None]) -> Iterator[bytes]:
         seen = set().union(*split)
         parts = {word: _parts(word, folds) for word in seen if word not in memory}
         plain = {part for pair in parts.values() for part in pair}
-        memory.learn(seen | plain if len(memory) > REMEMBERED else plain)
+        memory.learn(seen | plain if len(memory) > remembered else plain, remembered)
         for word, (stem, mark) in parts.items():
             memory[word] = memory[stem] + memory[mark]
         memory.long += [word for word in parts if len(word) > LONGEST_REMEMBERED]
