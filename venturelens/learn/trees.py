@@ -42,8 +42,8 @@ from venturelens.sources.tables import list_dir, path_exists, store_dir
 MAX_ROUNDS = 1000
 PATIENCE = 50
 FIRST_CHUNK = 100
-TRIAL_ROUNDS = 12
-TRIAL_PATIENCE = 4
+# Successive halving: (boosting rounds, share of the trials that get them).
+RUNGS = ((12, 1.0), (48, 0.25))
 PARALLEL_FITS = 8
 # Most (row, round) scores one Arrow batch of staged scores holds.
 STAGED_BATCH_ROWS = 1_000_000
@@ -87,10 +87,11 @@ class FittedTrees:
 
 # Model rows.
 
-def model_rows(df: DataFrame, features: list[str], label: str = fx.TARGET) -> DataFrame:
-    """Usable rows (label and every feature present) with the features as an
-    array and as an MLlib vector."""
-    rows = fx.usable_rows(df.where(F.col(label).isNotNull()), features)
+def model_rows(df: DataFrame, features: list[str], label: str = fx.TARGET,
+               labelled: bool = True) -> DataFrame:
+    """Rows with every feature present, as an array and as an MLlib vector.
+    Fitting and evaluation need the label too; scoring passes labelled=False."""
+    rows = fx.usable_rows(df.where(F.col(label).isNotNull()) if labelled else df, features)
     keep = [c for c in ("row_id", "split", "founded_year", "period")
             if c in rows.columns and c not in features]
     out = rows.select(*keep, F.col(label).cast("double").alias("label"),
@@ -191,10 +192,19 @@ def round_metrics(spark: SparkSession, ens: Ensemble, rows: DataFrame,
     return out
 
 
-def _best(aucs: pd.Series) -> int:
-    """1-based round of the greatest AUC, ties to the earliest."""
-    vals = aucs.fillna(-1.0).to_numpy()
-    return int(np.argmax(vals)) + 1
+def stopping_round(aucs: list[float], patience: int) -> tuple[int, int | None]:
+    """(best round, round at which fitting stops), counted from 1.
+
+    Fitting stops at the first round that comes ``patience`` rounds after the
+    best so far without a gain; None when the AUCs end before that. Ties go to
+    the earliest round, and a missing AUC is no gain."""
+    best, leader = 1, -1.0
+    for i, auc in enumerate(aucs, 1):
+        if auc is not None and auc > leader:
+            best, leader = i, auc
+        elif i - best >= patience:
+            return best, i
+    return best, None
 
 
 def fit_trees(spark: SparkSession, train: DataFrame, val: DataFrame, features: list[str],
@@ -219,11 +229,11 @@ def fit_trees(spark: SparkSession, train: DataFrame, val: DataFrame, features: l
             per_split = round_metrics(spark, ens, both, n_val, group="_split")
             hist = (per_split[per_split["_split"] == "val"].drop(columns="_split")
                     .reset_index(drop=True))
-        best = _best(hist["auc"])
-        if best + patience <= rounds or rounds >= max_rounds:
+        best, stop = stopping_round(hist["auc"].tolist(), patience)
+        if stop or rounds >= max_rounds:
             break
         rounds = min(max_rounds, rounds * 2)
-    hist = hist.rename(columns={"logloss": "val_logloss", "auc": "val_auc"})
+    hist = hist.head(stop or rounds).rename(columns={"logloss": "val_logloss", "auc": "val_auc"})
     if both is not None:
         th = (per_split[per_split["_split"] == "train"].drop(columns="_split")
               .rename(columns={"logloss": "train_logloss", "auc": "train_auc"}))
@@ -295,29 +305,58 @@ def run_parallel(tasks: list, parallelism: int = PARALLEL_FITS) -> list:
         return [f.result() for f in futures]
 
 
+def trial_aucs(spark: SparkSession, trials: dict[int, Ensemble], val: DataFrame) -> dict[int, float]:
+    """Best validation AUC over the rounds of each trial, all measured in one pass."""
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(trials)
+    step = max(1, STAGED_BATCH_ROWS // max(e.n_trees for e in trials.values()))
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                pdf = batch.iloc[start:start + step]
+                x = np.stack(pdf["x"].to_numpy())
+                for trial, ens in bc.value.items():
+                    margins = ens.staged_margins(x)
+                    n, t = margins.shape
+                    yield pd.DataFrame({
+                        "trial": trial, "round": np.tile(np.arange(1, t + 1), n),
+                        "label": np.repeat(pdf["label"].to_numpy(), t).astype(int),
+                        "score": margins.reshape(-1)})
+
+    staged = val.select("label", "x").mapInPandas(
+        run, "trial int, round int, label int, score double")
+    aucs = roc_auc_of(staged, ["trial", "round"]).groupBy("trial").agg(F.max("auc").alias("auc"))
+    return {r["trial"]: r["auc"] for r in aucs.collect()}
+
+
 def tune_trees(spark: SparkSession, train: DataFrame, val: DataFrame, test: DataFrame | None,
                features: list[str], trials: int = 50, seed: int = 42,
-               trial_rounds: int = TRIAL_ROUNDS, patience: int = TRIAL_PATIENCE,
+               rungs: tuple[tuple[int, float], ...] = RUNGS,
                parallelism: int = PARALLEL_FITS) -> tuple[pd.DataFrame, FittedTrees]:
-    """One row per trial with its validation AUC; the best trial (ties to the
-    lowest number) is the returned model, with its test AUC when a test
-    split is given."""
-    drawn = draw_params(trials, seed)
+    """One row per trial with its validation AUC, and the best trial's model.
 
-    def trial(p: TreeParams):
-        return lambda: fit_trees(spark, train, val, features, p, max_rounds=trial_rounds,
-                                 patience=patience, first=trial_rounds, seed=seed)
-
-    fits = run_parallel([trial(p) for p in drawn], parallelism)
-    rows = []
-    for i, (p, f) in enumerate(zip(drawn, fits)):
-        auc = float(f.history["val_auc"].iloc[f.best_round - 1])
-        rows.append({"trial": i + 1, **asdict(p), "val_auc": auc})
-    table = pd.DataFrame(rows)
-    best_i = int(table["val_auc"].fillna(-1).to_numpy().argmax())
-    table["is_best"] = [i == best_i for i in range(len(table))]
-    table["test_auc"] = None
-    best = fits[best_i]
+    All trials get the first rung's boosting rounds; the best share of them goes
+    on to each further rung. The best trial of the last rung (ties to the lowest
+    number) is refitted under the full stopping rule, which gives the returned
+    model and, with a test split, the test AUC."""
+    drawn = draw_params(trials, seed)
+    train, val = train.cache(), val.cache()
+    aucs: dict[int, float] = {}
+    left = list(range(trials))
+    for rounds, share in rungs:
+        left = sorted(left, key=lambda i: (-(aucs.get(i) or 0.0), i))[:max(1, round(trials * share))]
+
+        def fit(p: TreeParams, rounds=rounds):
+            return lambda: from_model(
+                spark, p.estimator(rounds, seed).fit(_weighted(train, p.pos_weight)), len(features))
+
+        fits = run_parallel([fit(drawn[i]) for i in left], parallelism)
+        aucs.update(trial_aucs(spark, dict(zip(left, fits)), val))
+    best_i = min(left, key=lambda i: (-(aucs[i] or 0.0), i))
+    table = pd.DataFrame([{"trial": i + 1, **asdict(p), "val_auc": aucs[i], "is_best": i == best_i,
+                           "test_auc": None} for i, p in enumerate(drawn)])
+    best = fit_trees(spark, train, val, features, drawn[best_i], seed=seed)
     if test is not None:
         scored = score_rows(spark, best.ensemble, test)
         auc = roc_auc_of(scored.select(F.col("label").cast("int").alias("label"), "score"))
@@ -387,7 +426,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folder has none yet) and score every usable row."""
     ens, info = trees_for(spark, data_dir)
     use_utc(spark)
-    rows = model_rows(fx.read_features(spark, data_dir), info["features"])
+    rows = model_rows(fx.read_features(spark, data_dir), info["features"], labelled=False)
     scored = score_rows(spark, ens, rows)
     return scored.select("row_id", "score", (F.col("score") > 0.5).cast("int").alias("prediction"))
 
@@ -505,7 +544,7 @@ def score_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = models["recent"][1]["features"]
     use_utc(spark)
     df = fx.read_features(spark, data_dir).withColumn("period", route_period())
-    rows = model_rows(df, feats)
+    rows = model_rows(df, feats, labelled=False)
     ship_package(spark)
     bc = spark.sparkContext.broadcast({k: v[0] for k, v in models.items()})
 
@@ -529,18 +568,22 @@ def score_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ablation(spark: SparkSession, data_dir: str, trials: int = 30,
                      seed: int = 42) -> DataFrame:
+    """Test metrics of the tuned model of each feature set; the sets are tuned side by side."""
     use_utc(spark)
     df = fx.read_features(spark, data_dir)
-    out = []
-    for name in fx.ABLATIONS:
-        feats = fx.select_features_of(df.columns, fx.ABLATIONS[name])
-        rows = model_rows(fx.year_splits(df, "tree"), feats).cache()
-        _, best = tune_trees(spark, _split(rows, "train"), _split(rows, "val"), None, feats,
-                             trials, seed)
-        m = _test_metrics(spark, best.ensemble, _split(rows, "test")).first()
-        out.append((name, len(feats), m["auc"], m["accuracy"], m["precision"], m["recall"],
-                    m["f1"]))
-        rows.unpersist()
+
+    def evaluate(name: str):
+        def run() -> tuple:
+            feats = fx.select_features_of(df.columns, fx.ABLATIONS[name])
+            rows = model_rows(fx.year_splits(df, "tree"), feats).cache()
+            _, best = tune_trees(spark, _split(rows, "train"), _split(rows, "val"), None, feats,
+                                 trials, seed, parallelism=max(1, PARALLEL_FITS // 2))
+            m = _test_metrics(spark, best.ensemble, _split(rows, "test")).first()
+            rows.unpersist()
+            return (name, len(feats), m["auc"], m["accuracy"], m["precision"], m["recall"], m["f1"])
+        return run
+
+    out = run_parallel([evaluate(name) for name in fx.ABLATIONS])
     return spark.createDataFrame(out, "feature_set string, n_features int, auc double, "
                                       "accuracy double, precision double, recall double, "
                                       "f1 double")

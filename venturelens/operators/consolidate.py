@@ -32,12 +32,16 @@ def success_label(acquired: str = "isAcquired", exited: str = "isExited") -> Col
             .otherwise(F.lit(0)).cast("int"))
 
 
+MODEL_FIELDS = ["name", "country", "region", "founded", "headcount", "totalFunding", "isAcquired",
+                "isExited"]
+
+
 def consolidated(profiles: DataFrame, rounds: DataFrame,
                  founder_lists: DataFrame) -> DataFrame:
     """One flat row per company with a profile."""
     firsts = enrich.first_rounds(rounds).select(
         "company_id", F.size("rounds").alias("round_count"), "total_amount")
-    return consolidate_rows(enrich.merge_latest(profiles), firsts, founder_lists)
+    return consolidate_rows(enrich.merge_latest(profiles, MODEL_FIELDS), firsts, founder_lists)
 
 
 def consolidate_rows(latest_profiles: DataFrame, round_totals: DataFrame,
@@ -106,7 +110,7 @@ def team_features(founder_lists: DataFrame, persons: DataFrame, profiles: DataFr
     founded = (people.select("person_id", F.explode("experienceList").alias("x"))
                .where(_contains_any(F.lower(F.col("x.title")), fnd))
                .select("person_id", F.lower(F.trim(F.col("x.companyName"))).alias("_cn")))
-    names = enrich.merge_latest(profiles).select(
+    names = enrich.merge_latest(profiles, ["name"]).select(
         "company_id", F.lower(F.trim(F.col("name"))).alias("_own"))
     previous = (links.join(founded, "person_id")
                 .join(names, "company_id", "left")

@@ -43,9 +43,10 @@ def latest_per_key(df: DataFrame, key: str, values: list[str],
     return df.groupBy(key).agg(winner.alias("_w")).select(key, "_w.*")
 
 
-def merge_latest(profiles: DataFrame) -> DataFrame:
-    """Latest profile per company id: company_id, shard_seq and every field."""
-    fields = [n for n, _ in schemas.PROFILE_FIELDS]
+def merge_latest(profiles: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Latest profile per company id: company_id, shard_seq and the named
+    fields, all by default. Only these are read from the landed files."""
+    fields = fields or [n for n, _ in schemas.PROFILE_FIELDS]
     return latest_per_key(profiles, "company_id", ["shard_seq"] + fields)
 
 
@@ -64,7 +65,9 @@ def project_profile(latest: DataFrame, fields: list[str] | None = None) -> DataF
 def enrich_companies(ids: DataFrame, profiles: DataFrame,
                      fields: list[str] | None = None) -> DataFrame:
     """One projected latest profile per id; ids without a profile drop out."""
-    return ids.join(project_profile(merge_latest(profiles), fields), "company_id")
+    wanted = profiles.join(ids.select("company_id"), "company_id", "left_semi")
+    present = [f for f in fields or COMPANY_FIELDS if f in profiles.columns]
+    return ids.join(project_profile(merge_latest(wanted, present), fields), "company_id")
 
 
 def first_rounds(rounds: DataFrame, cap: int = ROUND_CAP) -> DataFrame:

@@ -228,12 +228,15 @@ def long_values(df: DataFrame, keys: list[str], features: list[str]) -> DataFram
 
 def fit_scaler(train: DataFrame, features: list[str]) -> DataFrame:
     """Mean and population deviation per feature over valid training values;
-    a zero or missing deviation scales by 1, a missing mean is 0."""
+    a constant or missing feature scales by 1, a missing mean is 0. A constant is
+    told by its extremes, since its computed deviation can be a rounding error."""
     aggs = []
     for c in features:
         v = F.when(~(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))),
                    F.col(c).cast("double"))
-        aggs += [F.avg(v).alias(f"m_{c}"), F.stddev_pop(v).alias(f"s_{c}")]
+        same = F.min(v) == F.max(v)
+        aggs += [F.when(same, F.min(v)).otherwise(F.avg(v)).alias(f"m_{c}"),
+                 F.when(same, 0.0).otherwise(F.stddev_pop(v)).alias(f"s_{c}")]
     stats = train.agg(*aggs)
     entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"m_{c}").alias("mean"),
                                  F.col(f"s_{c}").alias("sd")) for c in features])

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from venturelens.operators import consolidate, enrich, search
 from venturelens.session import use_utc
-from venturelens.sources.tables import (read_stored, read_table, store_dir, upsert,
-                                        write_version)
+from venturelens.sources.tables import (latest_version, list_dir, read_stored, read_table, store_dir,
+                                        upsert, write_version)
 
 
 def _resume(spark: SparkSession, root: str, ids: DataFrame, key: str,
@@ -28,6 +28,17 @@ def _resume(spark: SparkSession, root: str, ids: DataFrame, key: str,
     return upsert(spark, root, build(pending), [key])
 
 
+def run_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the run to go on with: the last one if it was stopped, else a new one.
+
+    A new run starts from empty tables, so records landed since the last one count."""
+    root = f"{store_dir(spark, data_dir)}/collection"
+    runs = [int(n[3:]) for n, _ in list_dir(spark, root) if n.startswith("run") and n[3:].isdigit()]
+    last = max(runs, default=1)
+    done = latest_version(spark, f"{root}/run{last}/complete") is not None
+    return f"{root}/run{last + done}"
+
+
 def full_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     hits = read_table(spark, data_dir, "search_hits")
@@ -35,7 +46,7 @@ def full_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     rounds = read_table(spark, data_dir, "funding_rounds")
     founder_lists = read_table(spark, data_dir, "founder_lists")
     persons = read_table(spark, data_dir, "person_profiles")
-    root = f"{store_dir(spark, data_dir)}/collection"
+    root = run_root(spark, data_dir)
 
     snap = spark.read.parquet(write_version(spark, f"{root}/snapshot",
                                             search.cohort_snapshot(hits)))
@@ -70,6 +81,7 @@ def full_collection(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("n_linked_persons",
                         F.coalesce(F.col("n_linked_persons"), F.lit(0)).cast("long")))
     path = write_version(spark, f"{root}/consolidated", rows)
+    write_version(spark, f"{root}/complete", spark.range(1))
     return spark.read.parquet(path)
 
 

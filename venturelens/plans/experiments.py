@@ -68,7 +68,7 @@ def boosted_tree_experiment(spark: SparkSession, data_dir: str, preset: str = "q
         log.metric("test", "best_threshold", bt["threshold"])
         log.metric("test", "best_threshold_f1", bt["f1"])
     years = df.select("row_id", fx.YEAR)
-    all_scored = trees.score_rows(spark, fitted.ensemble, trees.model_rows(df, feats),
+    all_scored = trees.score_rows(spark, fitted.ensemble, trees.model_rows(df, feats, labelled=False),
                                   ["row_id", "label"]).withColumn(
         "label", F.col("label").cast("int")).join(years, "row_id")
     for r in ev.period_metrics_of(all_scored).collect():

@@ -38,11 +38,10 @@ def stored_companies(spark: SparkSession, root: str) -> DataFrame:
 def run_incremental(spark: SparkSession, source: str, profiles: DataFrame, root: str,
                     checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Drain the stream of landed search records into the stored table."""
-    latest = enrich.project_profile(enrich.merge_latest(profiles), STREAM_FIELDS)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         ids = search.cohort_ids(batch)
-        append_batch(spark, f"{root}/batches", batch_id, ids.join(latest, "company_id"))
+        append_batch(spark, f"{root}/batches", batch_id,
+                     enrich.enrich_companies(ids, profiles, STREAM_FIELDS))
 
     reader = spark.readStream.schema(schemas.SEARCH_HITS)
     if max_files:
