@@ -43,7 +43,7 @@ MAX_ROUNDS = 1000
 PATIENCE = 50
 FIRST_CHUNK = 100
 # Successive halving: (boosting rounds, share of the trials that get them).
-RUNGS = ((12, 1.0), (48, 0.25))
+RUNGS = ((4, 1.0), (16, 0.3), (48, 0.1))
 PARALLEL_FITS = 8
 # Most (row, round) scores one Arrow batch of staged scores holds.
 STAGED_BATCH_ROWS = 1_000_000
