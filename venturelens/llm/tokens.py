@@ -28,7 +28,8 @@ TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 HUGE_CHARS = 32_768
 OVERLAP_CHARS = 256
-BATCH_CHARS = 2 << 20
+BATCH_CHARS = 1 << 19
+ENCODED_AT_ONCE = 2000
 REMEMBERED = 800_000
 LONGEST_REMEMBERED = 64
 
@@ -62,8 +63,10 @@ class _Memory(dict):
         if len(self) > most:
             self.clear()
         new = [unit for unit in units if unit not in self]
-        for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[unit] = self.value(found.ids)
+        for at in range(0, len(new), ENCODED_AT_ONCE):      # an encoding takes far more memory than its ids
+            some = new[at:at + ENCODED_AT_ONCE]
+            for unit, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self[unit] = self.value(found.ids)
         self.long += [unit for unit in new if len(unit) > LONGEST_REMEMBERED]
 
     def forget_long(self) -> None:
