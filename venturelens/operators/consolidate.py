@@ -218,3 +218,20 @@ SELECT lf.company_id, CAST(coalesce(pc.fc, 0) AS BIGINT) AS founderCount,
 FROM lf LEFT JOIN pc ON lf.company_id = pc.company_id
 LEFT JOIN prev ON lf.company_id = prev.company_id
 """
+
+
+def latest_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest released row of economic figures per state and year, nulls included."""
+    use_utc(spark)
+    values = ["gdp_growth", "consumer_confidence", "treasury_rate", "vc_funding_total", "released_at"]
+    figures = read_table(spark, data_dir, "state_economy")
+    return (figures.groupBy("state_code", "year")
+            .agg(F.max_by(F.struct(*values), "released_at").alias("latest"))
+            .select("state_code", "year", "latest.*"))
+
+
+LATEST_ECONOMY_SQL = """
+SELECT state_code, year, gdp_growth, consumer_confidence, treasury_rate, vc_funding_total, released_at
+FROM state_economy
+QUALIFY row_number() OVER (PARTITION BY state_code, year ORDER BY released_at DESC) = 1
+"""
