@@ -10,9 +10,21 @@ from venturelens.session import job_dir, ship_package
 from venturelens.sources.tables import table_path
 
 
+#: Documents are long, so few of them fill an Arrow batch.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Let the tasks import this package, and bound the text that one of their batches holds."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed documents; their tasks can import this package."""
-    ship_package(spark)
+    prepare(spark)
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from venturelens.llm import jobs, text
-from venturelens.session import ship_package
 
 MIN_WORDS = 5
 WORD = r"[^\x20\x09-\x0D]+"
@@ -185,7 +184,7 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     and always stay. So do the lines of documents without an id, which have no
     place in the order; rows that repeat an id count as one document.
     """
-    ship_package(docs.sparkSession)
+    jobs.prepare(docs.sparkSession)
     docs = docs.where(docs[id_column].isNotNull()).select(docs[id_column].alias("id"), docs["text"])
     lines = jobs.keep(_scan(docs), "line-keys")
     firsts = jobs.keep(

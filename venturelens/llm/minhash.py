@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from venturelens.llm import jobs, text
 from venturelens.operators.components import connected_components
-from venturelens.session import ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -122,7 +121,7 @@ def sign(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                      pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64))],
                     ["id", "text_key", "signature", "bands"])
 
-    ship_package(docs.sparkSession)
+    jobs.prepare(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(docs[id_column], docs["text"]).mapInArrow(
         compute, f"id {kind}, text_key long, signature binary, bands array<long>")

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venturelens.llm import jobs
-from venturelens.session import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -111,7 +110,7 @@ def mix(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float] =
     apart. The choice depends on the rows alone, not on their order or place.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    jobs.prepare(spark)
     rows = jobs.keep(docs.select(
         docs[id_column].alias("id"), docs["source"].cast("string").alias("source"),
         word_count(docs["text"]).alias("size"), F.xxhash64(docs[id_column]).alias("draw")), "sizes")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from venturelens.llm import jobs
 from venturelens.llm.tokens import REMEMBERED, read_vocabulary, strings, word_ids
-from venturelens.session import ship_package
 
 CAPACITY = 4096
 END_ID = 1
@@ -110,7 +109,7 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = C
                         columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64())))],
                     [id_column, "piece", "start", "length", "ids_crc32"])
 
-    ship_package(docs.sparkSession)
+    jobs.prepare(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(docs[id_column], docs["text"]).mapInArrow(
         pieces, f"`{id_column}` {kind}, piece int, start long, length long, ids_crc32 long")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from venturelens.llm import jobs
 from venturelens.llm.tagger import Tagger
 from venturelens.llm.tokens import strings
-from venturelens.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 80, 40
@@ -222,7 +221,7 @@ def find(docs: DataFrame, tagger: Tagger | None, id_column: str = "doc_id") -> D
                  pa.array(map(_written, rules), pa.string()), pa.array(map(_written, spans), pa.string())],
                 [id_column, *(f"n_{kind}" for kind in KINDS), "rules", "spans"])
 
-    ship_package(docs.sparkSession)
+    jobs.prepare(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(docs[id_column], docs["text"]).mapInArrow(
         search, f"`{id_column}` {kind}, {', '.join(f'n_{k} long' for k in KINDS)}, rules string, spans string")

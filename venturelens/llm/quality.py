@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venturelens.llm import jobs, text
-from venturelens.session import ship_package
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -146,7 +145,7 @@ def language_references(docs: DataFrame, guard_words: int = GUARD_WORDS) -> dict
                         "lang": [lang] * rows.shape[1], "bin": pa.array(range(rows.shape[1]), pa.int32()),
                         "share": total.sum(axis=0), "docs": pa.array([len(total)] * rows.shape[1], pa.int64())})
 
-    ship_package(docs.sparkSession)
+    jobs.prepare(docs.sparkSession)
     found = (docs.select(docs["lang"].cast("string"), docs["text"])
              .mapInArrow(sums, "lang string, bin int, share double, docs long")
              .groupBy("lang", "bin").agg((F.sum("share") / F.sum("docs")).alias("share"))
@@ -195,7 +194,7 @@ def judge(docs: DataFrame, references: dict[str, np.ndarray], id_column: str = "
                      pa.array(out["distance"], mask=np.isnan(out["distance"]))],
                     [id_column, *COUNTS, "base_failed", "kept", "distance"])
 
-    ship_package(docs.sparkSession)
+    jobs.prepare(docs.sparkSession)
     return docs.select(docs[id_column], docs["text"]).mapInArrow(
         rows, f"`{id_column}` {kind}, {', '.join(f'{c} long' for c in COUNTS)}, "
               "base_failed boolean, kept boolean, distance double")
@@ -212,7 +211,7 @@ def keep_sound(docs: DataFrame, references: dict[str, np.ndarray], guard_words:
             if kept:
                 yield batch.filter(pa.array(np.concatenate(kept)))
 
-    ship_package(docs.sparkSession)
+    jobs.prepare(docs.sparkSession)
     return docs.mapInArrow(rows, docs.schema)
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from venturelens.llm import jobs
-from venturelens.session import ship_package
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -198,7 +197,7 @@ def measure(docs: DataFrame, tokenizer: str, limit: int = CONTEXT_TOKENS,
                 [batch.column(0), size.cast(pa.int64()), pa.array(tokens), pa.array(tokens > limit)],
                 [id_column, "n_bytes", "n_tokens", "over_limit"])
 
-    ship_package(docs.sparkSession)
+    jobs.prepare(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(docs[id_column], docs["text"]).mapInArrow(
         count, f"`{id_column}` {kind}, n_bytes long, n_tokens long, over_limit boolean")
