@@ -29,7 +29,8 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", salts: int = SALTS)
     texts = docs.select(
         docs[id_column].alias("id"),
         F.translate(F.coalesce(docs["text"], F.lit("")), ascii_uppercase, ascii_lowercase).alias("content"))
-    texts = texts.withColumn("digest", F.sha2("content", 256))
+    # Never null, or the join below would hash every text again to test for nulls.
+    texts = texts.withColumn("digest", F.coalesce(F.sha2("content", 256), F.lit("")))
     salted = (texts.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)))
               .groupBy("digest", "content", "salt")
               .agg(F.max("id").alias("id"), F.count("*").alias("rows")))
