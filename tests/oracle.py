@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["search_hits", "company_profiles", "funding_rounds", "founder_lists",
-          "person_profiles", "api_calls", "company_features", "state_economy"]
+          "person_profiles", "api_calls", "company_features", "state_economy", "state_names"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
