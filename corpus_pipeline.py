@@ -47,7 +47,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the documents and give each piece its place in a training sequence."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
-    return packing.pack(packing.cut(docs, tokenizer, remembered=REMEMBERED_WORDS))
+    return packing.pack(packing.cut(docs, tokenizer, remembered=REMEMBERED_WORDS, across_tasks=False))
 
 
 STAGES = [

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venturelens.llm import jobs
-from venturelens.llm.tokens import REMEMBERED, read_vocabulary, strings, word_ids
+from venturelens.llm.tokens import REMEMBERED, forget, read_vocabulary, strings, word_ids
 
 CAPACITY = 4096
 END_ID = 1
@@ -82,14 +82,16 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, in
 
 
 def cut(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = CAPACITY,
-        id_column: str = "doc_id", remembered: int = REMEMBERED) -> DataFrame:
+        id_column: str = "doc_id", remembered: int = REMEMBERED,
+        across_tasks: bool = True) -> DataFrame:
     """Token pieces of at most `capacity` ids: id, piece, start, length, ids_crc32.
 
     `tokenizer` is the path of a BPE vocabulary that drops white space. Every
     document is its ids followed by `end_id`; null and empty texts have
     `end_id` alone. Only documents longer than `capacity` are cut. The checksum
     is over the piece's ids as unsigned little-endian 32-bit numbers.
-    Each worker remembers the ids of about `remembered` words, at 200 bytes a word.
+    Each worker remembers the ids of about `remembered` words, at 200 bytes a word,
+    and keeps them for its next task unless `across_tasks` is false.
     """
     vocabulary = read_vocabulary(tokenizer)
 
@@ -108,6 +110,8 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = C
                     [batch.column(0).take(pa.array(i)), *(pa.array(c, t) for c, t in zip(
                         columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64())))],
                     [id_column, "piece", "start", "length", "ids_crc32"])
+        if not across_tasks:
+            forget()
 
     jobs.prepare(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()

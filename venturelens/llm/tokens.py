@@ -83,6 +83,12 @@ def _memory(vocabulary: str, value: Callable[[list[int]], int | bytes]) -> _Memo
     return _Memory(_tokenizer(vocabulary), value)
 
 
+def forget() -> None:
+    """Drop this worker's tokenizers and remembered words."""
+    _memory.cache_clear()
+    _tokenizer.cache_clear()
+
+
 def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Runs of texts of about BATCH_CHARS characters; null counts as empty."""
     group, size = [], 0
