@@ -118,6 +118,26 @@ def test_near_duplicates_share_a_class(spark):
     assert got[303]["kept"] and got[None]["kept"] and got[None]["class_id"] is None
 
 
+def _edited(words: list[str], edits: int, name: str) -> str:
+    """The text with `edits` words changed, far enough apart to change five shingles each."""
+    words, step = list(words), len(words) // edits
+    shift = random.Random(name).randrange(5, step - 5)
+    for i in range(edits):
+        words[i * step + shift] = f"{name}x{i}"
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("few_pairs", [minhash.FEW_PAIRS, 0])
+def test_copies_alike_only_to_their_base_share_its_class(spark, monkeypatch, few_pairs):
+    monkeypatch.setattr(minhash, "FEW_PAIRS", few_pairs)
+    monkeypatch.setattr(minhash, "BLOCK", 50)
+    base = [f"b{i}" for i in range(400)]
+    # Seven edits: similarity 0.84 to the base, and 0.7 to most other copies.
+    rows = [(0, " ".join(base)), *((i, _edited(base, 7, f"c{i}")) for i in range(1, 301))]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["class_id"] for r in got} == {0}
+
+
 def test_signatures_estimate_weighted_similarity():
     keys = np.arange(1, 501, dtype=np.uint64) * np.uint64(7919)
     signed = minhash.signatures(np.concatenate([np.repeat(keys, 3), np.repeat(keys, 5)]), np.repeat([0, 1], [1500, 2500]), 2)

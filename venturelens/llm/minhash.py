@@ -24,6 +24,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 28, 6
 COORDINATES = BANDS * ROWS
 NONE = np.uint64((1 << 64) - 1)
+#: Texts on each side of a block whose pairs one task compares.
+BLOCK = 1000
+#: So many pairs are compared at once, without looking for hubs that would save some.
+FEW_PAIRS = 1_000_000
 
 
 def _uniform(key: np.ndarray) -> np.ndarray:
@@ -128,48 +132,99 @@ def sign(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def _alike(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
-    """Add `alike`: at least `least` of the two signatures' coordinates are equal."""
+    """Those of the pairs (a, b) of which at least `least` of the two signatures' coordinates are equal."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, COORDINATES)
                            for i in (2, 3))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array((left == right).mean(axis=1) >= least)],
-                ["a", "b", "alike"])
+            yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= least))
 
     one = signed.select(F.col("text_key").alias("a"), F.col("signature").alias("left"))
     two = signed.select(F.col("text_key").alias("b"), F.col("signature").alias("right"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right").mapInArrow(
-        compare, "a long, b long, alike boolean")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+
+
+def _pairs(rows: DataFrame, other: str) -> DataFrame:
+    """The distinct pairs (a, b), larger key first, of `text_key` and the column `other`."""
+    return (rows.where(F.col("text_key") != F.col(other))
+            .select(F.greatest("text_key", other).alias("a"), F.least("text_key", other).alias("b")).distinct())
+
+
+def _unsettled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The texts of all buckets that hold more than one class: band, text_key, class, size, main, other.
+
+    `size` counts the bucket's texts. `main` and `other` are its largest and its
+    smallest class: size, class and hub, the text with most links.
+    """
+    groups = connected_components(links).select(F.col("node").alias("text_key"), "component")
+    degree = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("degree"))
+    known = jobs.keep(rows.join(groups, "text_key", "left").join(degree, "text_key", "left").select(
+        "band", "text_key", F.coalesce("component", "text_key").alias("class"), F.coalesce("degree", F.lit(0)).alias("degree")),
+        "classes")
+    classes = (known.groupBy("band", "class").agg(F.count("*").alias("size"), F.max(F.struct("degree", "text_key")).alias("top"))
+               .select("band", "size", F.struct("size", "class", F.col("top.text_key").alias("hub")).alias("part")))
+    buckets = classes.groupBy("band").agg(F.sum("size").alias("size"), F.max("part").alias("main"), F.min("part").alias("other"))
+    return jobs.keep(known.drop("degree").join(buckets.where("main.class != other.class"), "band"), "unsettled")
+
+
+def _across(unsettled: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of a bucket's texts that are of different classes and have alike signatures.
+
+    One of the two is always outside the main class, so those texts are compared
+    with the whole bucket, in blocks of about BLOCK by BLOCK texts.
+    """
+    def compare(block: pa.Table) -> pa.Table:
+        key, group, outside = (block[name].to_numpy() for name in ("text_key", "class", "outside"))
+        signature = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
+        every, pairs = np.flatnonzero(~outside), [np.zeros((2, 0), np.int64)]
+        signatures_, groups = signature[every], group[every]
+        for i in np.flatnonzero(outside):
+            equal = np.count_nonzero(signatures_ == signature[i], axis=1)
+            near = key[every[(equal >= least * COORDINATES) & (groups != group[i])]]
+            pairs.append(np.stack([np.maximum(near, key[i]), np.minimum(near, key[i])]))
+        a, b = np.concatenate(pairs, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    own = lambda count: F.pmod(F.xxhash64("text_key"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    texts = unsettled.select("band", "text_key", "class", (F.col("class") != F.col("main.class")).alias("outside"),
+                             blocks(F.col("size") - F.col("main.size")).alias("rows"), blocks(F.col("size")).alias("columns"))
+    texts = texts.join(signed.select("text_key", "signature"), "text_key")
+    shown = ["band", "text_key", "class", "signature"]
+    left = texts.where("outside").select(*shown, "outside", own("rows").alias("row"), each("columns").alias("column"))
+    right = texts.select(*shown, F.lit(False).alias("outside"), each("rows").alias("row"), own("columns").alias("column"))
+    return left.unionByName(right).groupBy("band", "row", "column").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_links(signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between text keys of similar signatures, enough to join all that belong together.
 
-    Texts with an equal band meet in a bucket. There each is compared with the
-    bucket's two ends (by key) only, so a bucket of any size gives two
-    comparisons a text. Those unlike both ends meet again without the others,
-    until a bucket holds nobody unlike its ends. The estimate scatters by one
-    standard error, which the threshold allows for.
+    Texts with an equal band meet in a bucket. There each is first compared with
+    the bucket's two ends (by key), which joins most large groups at two
+    comparisons a text. Where a bucket still holds several classes, all its pairs
+    from different classes are compared. If these are many, texts are compared
+    with their bucket's hubs before, as long as that settles most of them. The
+    estimate scatters by one standard error, which the threshold allows for.
     """
     least = similarity - (similarity * (1 - similarity) / COORDINATES) ** 0.5
-    rows = jobs.keep(signed.select("text_key", F.explode("bands").alias("band")), "bands")
-    links = None
+    rows = signed.select("text_key", F.explode("bands").alias("band"))
+    ends = rows.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.count("*").alias("size"))
+    rows = jobs.keep(rows.join(ends.where("low < high"), "band"), "buckets")
+    pairs = _pairs(rows.select("text_key", F.explode(F.array("low", "high")).alias("end")), "end")
+    links = jobs.keep(_alike(pairs, signed, least), "links")
+    rows = rows.where("size > 3").select("band", "text_key")    # of three texts, the ends have met all
+    before = None
     while True:
-        ends = rows.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
-        met = rows.join(ends, "band").select("band", "text_key", F.explode(F.array("low", "high")).alias("end"))
-        met = jobs.keep(met.where("text_key != end"), "meetings")
-        pairs = met.select(F.greatest("text_key", "end").alias("a"), F.least("text_key", "end").alias("b")).distinct()
-        compared = jobs.keep(_alike(pairs, signed, least), "pairs")
-        found = compared.where("alike").select("a", "b")
-        links = found if links is None else links.unionByName(found)
-        verdict = met.join(compared, (F.greatest("text_key", "end") == F.col("a")) & (F.least("text_key", "end") == F.col("b")))
-        apart = (verdict.groupBy("band", "text_key")
-                 .agg(F.max("alike").alias("alike"), F.count("*").alias("ends"))
-                 .where("not alike and ends = 2").select("text_key", "band"))
-        rows = jobs.keep(apart, "bands")
-        if rows.isEmpty():
+        unsettled = _unsettled(rows, links)
+        left = unsettled.where("class != main.class").agg(F.sum("size")).first()[0]
+        if not left:
             return links
+        if left <= FEW_PAIRS or before and left > before / 2:
+            return links.unionByName(jobs.keep(_across(unsettled, signed, least), "links"))
+        hubs = unsettled.select("text_key", "class", F.explode(F.array("main", "other")).alias("part")).where("class != part.class")
+        found = _alike(_pairs(hubs.select("text_key", F.col("part.hub").alias("hub")), "hub"), signed, least)
+        links, before = links.unionByName(jobs.keep(found, "links")), left
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
