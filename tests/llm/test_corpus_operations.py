@@ -138,6 +138,16 @@ def test_copies_alike_only_to_their_base_share_its_class(spark, monkeypatch, few
     assert {r["class_id"] for r in got} == {0}
 
 
+def test_the_threshold_is_exact(spark):
+    rows = []
+    for i in range(60):
+        base = [f"b{i}w{j}" for j in range(404)]        # 400 shingles
+        # Eight edits: similarity 360 / 440 = 0.82. Eleven: 345 / 455 = 0.76.
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, _edited(base, 11 if i % 2 else 8, f"c{i}"))]
+    got = {r["doc_id"]: r["kept"] for r in minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[2 * i + 1] for i in range(60)] == [i % 2 == 1 for i in range(60)]
+
+
 def test_signatures_estimate_weighted_similarity():
     keys = np.arange(1, 501, dtype=np.uint64) * np.uint64(7919)
     signed = minhash.signatures(np.concatenate([np.repeat(keys, 3), np.repeat(keys, 5)]), np.repeat([0, 1], [1500, 2500]), 2)

@@ -4,7 +4,8 @@ Each shingle owns a region as wide as its weight and unbounded in rank. Hashed
 darts land in it at unit density, and each of the signature's coordinates keeps
 its earliest dart. Documents that share much weight share most earliest darts,
 so the share of equal coordinates estimates their weighted Jaccard similarity,
-at a cost that hardly depends on the signature's length.
+at a cost that hardly depends on the signature's length. The estimate picks the
+pairs whose shingles are then compared.
 """
 
 from __future__ import annotations
@@ -107,7 +108,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -
 
 
 def sign(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """(id, text_key, signature, bands) of every document that has words."""
+    """(id, text_hash, text_key, signature, bands) of every document that has words."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text.slices(batch.column(1)):
@@ -119,16 +120,16 @@ def sign(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                 bands = text.mix(text.span(sums, edge, edge + ROWS) + np.tile(np.arange(BANDS, dtype=np.uint64), len(own)))
                 edge = np.arange(0, own.size, COORDINATES)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first).take(pa.array(rows)),
+                    [*(batch.column(i).slice(first, last - first).take(pa.array(rows)) for i in (0, 2)),
                      pa.array(text.span(sums, edge, edge + COORDINATES).view(np.int64)),
                      pa.array([row.tobytes() for row in own], pa.binary()),
                      pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64))],
-                    ["id", "text_key", "signature", "bands"])
+                    ["id", "text_hash", "text_key", "signature", "bands"])
 
     jobs.prepare(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(docs[id_column], docs["text"]).mapInArrow(
-        compute, f"id {kind}, text_key long, signature binary, bands array<long>")
+    return docs.select(docs[id_column], docs["text"], F.xxhash64(docs["text"])).mapInArrow(
+        compute, f"id {kind}, text_hash long, text_key long, signature binary, bands array<long>")
 
 
 def _alike(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
@@ -144,6 +145,40 @@ def _alike(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _elements(column: pa.Array) -> list[np.ndarray]:
+    """Each text's shingle keys, with a repeat's number mixed in, so that all differ."""
+    out = []
+    for first, last, data, offsets in text.slices(column):
+        key, doc = shingles(data, offsets)
+        order = np.lexsort((key, doc))
+        key, doc = key[order], doc[order]
+        new = np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))[:len(key)]
+        repeat = np.arange(len(key)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+        key = text.mix(key + repeat.astype(np.uint64) * np.uint64(text.BASE))
+        out += np.split(key, np.searchsorted(doc, np.arange(1, last - first)))
+    return out
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) whose texts' shingles have at least this weighted Jaccard similarity."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.concatenate([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
+            _, first, number = np.unique(keys, return_index=True, return_inverse=True)
+            own = _elements(pa.concat_arrays([batch.column(i).cast(pa.large_string()) for i in (2, 3)]).take(pa.array(first)))
+            alike = []
+            for a, b in number.reshape(2, -1).T:
+                shared = len(np.intersect1d(own[a], own[b], assume_unique=True))
+                alike.append(shared >= similarity * (len(own[a]) + len(own[b]) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+    texts = jobs.keep(texts.join(wanted, "text_key").dropDuplicates(["text_key"]), "compared-texts")
+    one = texts.select(F.col("text_key").alias("a"), F.col("text").alias("left"))
+    two = texts.select(F.col("text_key").alias("b"), F.col("text").alias("right"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+
+
 def _pairs(rows: DataFrame, other: str) -> DataFrame:
     """The distinct pairs (a, b), larger key first, of `text_key` and the column `other`."""
     return (rows.where(F.col("text_key") != F.col(other))
@@ -197,22 +232,29 @@ def _across(unsettled: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     return left.unionByName(right).groupBy("band", "row", "column").applyInArrow(compare, "a long, b long").distinct()
 
 
-def near_links(signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between text keys of similar signatures, enough to join all that belong together.
+def near_links(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) between text keys of similar texts, enough to join all that belong together.
+
+    `signed` has one row for each text key, `texts` at least one (text_key, text).
 
     Texts with an equal band meet in a bucket. There each is first compared with
     the bucket's two ends (by key), which joins most large groups at two
     comparisons a text. Where a bucket still holds several classes, all its pairs
     from different classes are compared. If these are many, texts are compared
     with their bucket's hubs before, as long as that settles most of them. The
-    estimate scatters by one standard error, which the threshold allows for.
+    signatures' estimate only rules out pairs more than three standard errors
+    below the threshold; the shingles of the others are compared.
     """
-    least = similarity - (similarity * (1 - similarity) / COORDINATES) ** 0.5
+    least = similarity - 3 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return jobs.keep(_similar(jobs.keep(pairs, "pairs"), texts, similarity), "links")
+
     rows = signed.select("text_key", F.explode("bands").alias("band"))
     ends = rows.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.count("*").alias("size"))
     rows = jobs.keep(rows.join(ends.where("low < high"), "band"), "buckets")
     pairs = _pairs(rows.select("text_key", F.explode(F.array("low", "high")).alias("end")), "end")
-    links = jobs.keep(_alike(pairs, signed, least), "links")
+    links = linked(_alike(pairs, signed, least))
     rows = rows.where("size > 3").select("band", "text_key")    # of three texts, the ends have met all
     before = None
     while True:
@@ -221,17 +263,17 @@ def near_links(signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         if not left:
             return links
         if left <= FEW_PAIRS or before and left > before / 2:
-            return links.unionByName(jobs.keep(_across(unsettled, signed, least), "links"))
+            return links.unionByName(linked(_across(unsettled, signed, least)))
         hubs = unsettled.select("text_key", "class", F.explode(F.array("main", "other")).alias("part")).where("class != part.class")
-        found = _alike(_pairs(hubs.select("text_key", F.col("part.hub").alias("hub")), "hub"), signed, least)
-        links, before = links.unionByName(jobs.keep(found, "links")), left
+        pairs = _pairs(hubs.select("text_key", F.col("part.hub").alias("hub")), "hub")
+        links, before = links.unionByName(linked(_alike(pairs, signed, least))), left
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: id, class_id, n_links, kept.
 
     Documents are linked if their five-word shingles (A to Z in lower case,
-    weighted by repeats) have a similarity of about `similarity` or more, and
+    weighted by repeats) have a similarity of `similarity` or more, and
     share a class if links join them. class_id is the smallest id of the class,
     whose document is kept; n_links counts the links found between a document's
     text and other texts, copies not included. Texts of fewer than five words
@@ -243,7 +285,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", similarity: floa
     texts = signed.groupBy("text_key").agg(F.min("id").alias("id"))
     distinct = jobs.keep(signed.join(texts, ["text_key", "id"]).dropDuplicates(["text_key"])
                          .withColumnRenamed("id", "first"), "texts")
-    links = jobs.keep(near_links(distinct, similarity).distinct(), "links")
+    written = docs.select(docs[id_column].alias("first"), F.xxhash64(docs["text"]).alias("text_hash"), docs["text"])
+    written = written.join(distinct.select("text_key", "first", "text_hash"), ["first", "text_hash"]).select("text_key", "text")
+    links = jobs.keep(near_links(distinct, written, similarity).distinct(), "links")
     degree = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("n_links"))
     groups = connected_components(links).withColumnRenamed("node", "text_key")
     named = distinct.select("text_key", "first").join(groups, "text_key", "left").join(degree, "text_key", "left")
