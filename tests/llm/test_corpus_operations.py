@@ -91,10 +91,13 @@ def test_lines_one_word_apart_are_dropped(docs, texts):
     for i, text in sorted(texts.items()):
         for number, line in enumerate((text or "").split("\n")):
             words = WORD.findall(_lower(line))
-            if len(words) >= line_dedup.MIN_WORDS:
-                if any(line_dedup.one_edit_apart(words, other) for other in seen):
+            if words:
+                parts = words if len(words) >= 5 else list("".join(words))
+                editable = len(words) >= 5 or len(parts) >= 20
+                if any(words == other or editable and also and line_dedup.one_edit_apart(parts, others)
+                       for other, others, also in seen):
                     gone.setdefault(i, set()).add(number)
-                seen.append(words)
+                seen.append((words, parts, editable))
     rows = {r["doc_id"]: r for r in line_dedup.drop_repeats(docs).collect()}
     for i, text in texts.items():
         left = None if text is None else "\n".join(
@@ -102,6 +105,15 @@ def test_lines_one_word_apart_are_dropped(docs, texts):
         assert (rows[i]["text"], rows[i]["n_dropped"]) == (left, len(gone.get(i, ())))
 
 
+def test_short_lines_and_lines_without_spaces_are_dropped(spark):
+    long = "这是一个为测试而编写的句子它没有空格但是足够长可以比较"
+    rows = [(1, f"Share this article\n{long}\n}}\n短句子一"), (2, f"other\nshare  this article\n{long}\n}}"),
+            (3, f"{long[:9]}改{long[10:]}\nShare that article\n短句子二"), (4, f"{long[:9]}{long[10:]}\n{long[::-1]}")]
+    got = line_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {
+        1: rows[0][1], 2: "other\n}", 3: "Share that article\n短句子二", 4: long[::-1]}
+
+
 def test_near_duplicates_share_a_class(spark):
     rng = random.Random(1)
     base = [[f"t{rng.randrange(5000)}" for _ in range(400)] for _ in range(30)]

@@ -1,8 +1,9 @@
 """Drop lines that repeat an earlier line, word for word or with one word changed.
 
 Two lines are one edit apart if they become equal by leaving out at most one
-word of each at the same place. Each line's variants with one word left out are
-hashed, and lines meet at equal variants. To keep the number of variants low,
+word of each at the same place. In a line of few words, as in scripts without
+spaces, a character takes the place of a word. Each line's variants with one of
+them left out are hashed, and lines meet at equal variants. To keep the number of variants low,
 only lines whose first or last half also occurs in another line get any: one
 edit leaves one half of a line as it was, so no pair is lost. Variants of a
 place form a group of mutual neighbours, which needs only its earliest line,
@@ -24,29 +25,52 @@ from pyspark.sql.types import BooleanType, StringType
 
 from venturelens.llm import jobs, text
 
-MIN_WORDS = 5
+#: Lines of fewer words are compared by characters, if they have enough of them.
+MIN_WORDS, MIN_CHARACTERS = 5, 20
 WORD = r"[^\x20\x09-\x0D]+"
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 #: How a variant was made: from lines of equal length, a whole line, or a line one word longer.
 CHANGED, WHOLE, LONGER = range(3)
 
 
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
+
 class _Lines:
-    """The lines of at least MIN_WORDS words in a slice of documents."""
+    """The lines with a word in a slice of documents.
+
+    `first` and `last` bound each line's parts, its words or else its characters;
+    `editable` tells whether it has enough of them to look for lines one edit apart.
+    """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
-        found = text.words(data, offsets, lower=True)
-        self.sums = text.running(found.key)
+        bytes_ = text.byte_sums(data, lower=True)
+        found = text.words(data, offsets, lower=True, sums=bytes_)
         start, end, doc = text.lines(data, offsets)
         number = np.arange(len(doc)) - np.searchsorted(doc, doc)
         first, last = np.searchsorted(found.start, start), np.searchsorted(found.start, end)
-        long = last - first >= MIN_WORDS
-        self.doc, self.number = doc[long], number[long]
-        self.first, self.last = first[long], last[long]
-        self.key = text.span(self.sums, self.first, self.last)
+        letters = np.append(0, np.cumsum(_LETTER[data]))
+        some = (last - first >= MIN_WORDS) | (letters[end] > letters[start])
+        self.doc, self.number = doc[some], number[some]
+        start, end, first, last = start[some], end[some], first[some], last[some]
+        self.key = text.span(text.running(found.key), first, last)
+        short = last - first < MIN_WORDS
+        edge = np.zeros(len(data) + 1, np.int64)
+        np.add.at(edge, start[short], 1)
+        np.add.at(edge, end[short], -1)
+        head = np.flatnonzero((data & 0xC0) != 0x80)
+        tail = np.append(head[1:], len(data))
+        wanted = (np.cumsum(edge)[head] > 0) & ~text.is_space(data[head])
+        head, tail = head[wanted], tail[wanted]
+        # Characters stand behind all words, so that one row of sums serves both.
+        self.sums = text.running(np.concatenate([found.key, text.span(bytes_, head, tail)]))
+        self.first = np.where(short, len(found.key) + np.searchsorted(head, start), first)
+        self.last = np.where(short, len(found.key) + np.searchsorted(head, end), last)
+        self.editable = ~short | (self.last - self.first >= MIN_CHARACTERS)
 
     def halves(self) -> list[np.ndarray]:
-        """Four keys a line: its first and its last half, as a line of n words and as one of n + 1."""
+        """Four keys a line: its first and its last half, as a line of n parts and as one of n + 1."""
         out = []
         for extra in (0, 1):
             size = self.last - self.first - extra
@@ -57,7 +81,7 @@ class _Lines:
         return out
 
     def variants(self, line: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Variants of (line, shared half) rows: row, kind, key. Words are left out of the other half only."""
+        """Variants of (line, shared half) rows: row, kind, key. Parts are left out of the other half only."""
         first, last = self.first[line], self.last[line]
         extra, tail = side // 2, side % 2
         size = last - first - extra
@@ -69,24 +93,25 @@ class _Lines:
         place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[row]
         key = text.without(self.sums, first[row], last[row], first[row] + place)
         longer = extra[row] == 1
-        # A changed word leaves its place open, so lines with different open places differ.
+        # A changed part leaves its place open, so lines with different open places differ.
         key = np.where(longer, key, text.mix(key + (place + 1).astype(np.uint64)))
         whole = np.flatnonzero(extra == 0)
         return (np.concatenate([row, whole]), np.concatenate([np.where(longer, LONGER, CHANGED), np.full(len(whole), WHOLE)]),
-                np.concatenate([key, self.key[line][whole]]))
+                np.concatenate([key, text.span(self.sums, first[whole], last[whole])]))
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """(id, line, line_key, halves) of every line that takes part."""
+    """(id, line, line_key, halves) of every line with a word; lines too short for edits have no halves."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text.slices(batch.column(1)):
                 own = _Lines(data, offsets)
-                halves = np.stack(own.halves(), axis=1)
+                halves = np.stack(own.halves(), axis=1)[own.editable]
+                edge = np.append(0, np.cumsum(own.editable * 4)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + own.doc)), pa.array(own.number, pa.int32()),
                      pa.array(own.key.view(np.int64)),
-                     pa.ListArray.from_arrays(np.arange(0, halves.size + 1, 4, dtype=np.int32), halves.reshape(-1).view(np.int64))],
+                     pa.ListArray.from_arrays(edge, halves.reshape(-1).view(np.int64))],
                     ["id", "line", "line_key", "halves"])
 
     kind = docs.schema["id"].dataType.simpleString()
@@ -131,8 +156,14 @@ def _variants(lines: DataFrame) -> DataFrame:
         rows, f"variant long, kind int, id {kind}, line int, line_key long")
 
 
+def parts(line: str) -> list[str]:
+    """The line's words, or its characters other than white space if it has few words."""
+    words = re.findall(WORD, line.translate(LOWER))
+    return words if len(words) >= MIN_WORDS else list("".join(words))
+
+
 def one_edit_apart(left: list[str], right: list[str]) -> bool:
-    """Whether two word lists differ by at most one word changed, added or left out."""
+    """Whether two lists differ by at most one item changed, added or left out."""
     if abs(len(left) - len(right)) > 1:
         return False
     same = next((i for i, (a, b) in enumerate(zip(left, right)) if a != b), min(len(left), len(right)))
@@ -142,9 +173,7 @@ def one_edit_apart(left: list[str], right: list[str]) -> bool:
 
 @F.pandas_udf(BooleanType())
 def _near(left: pd.Series, right: pd.Series) -> pd.Series:
-    split = re.compile(WORD).findall
-    return pd.Series([one_edit_apart(split(a.translate(LOWER)), split(b.translate(LOWER)))
-                      for a, b in zip(left, right)], dtype=bool)
+    return pd.Series([one_edit_apart(parts(a), parts(b)) for a, b in zip(left, right)], dtype=bool)
 
 
 def near_lines(docs: DataFrame, firsts: DataFrame, halves: DataFrame) -> DataFrame:
@@ -179,10 +208,12 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """(id, dropped) for documents that lose lines: the numbers of those lines, from 0.
 
     A line is dropped if an earlier one, by id and then by place, has the same
-    words or is one edit apart: one word changed, added or left out. Case (A to Z)
-    and white space do not count. Lines of fewer than five words recur by chance
-    and always stay. So do the lines of documents without an id, which have no
-    place in the order; rows that repeat an id count as one document.
+    words or is one edit apart: one word changed, added or left out, or in lines of
+    fewer than five words one character. Such lines need 20 characters for that, as
+    shorter ones are alike by chance. Case (A to Z) and white space do not count.
+    Lines of fewer than five words without a letter or digit, such as rules and
+    brackets, always stay. So do the lines of documents without an id, which have
+    no place in the order; rows that repeat an id count as one document.
     """
     jobs.prepare(docs.sparkSession)
     docs = docs.where(docs[id_column].isNotNull()).select(docs[id_column].alias("id"), docs["text"])

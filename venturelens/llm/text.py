@@ -99,6 +99,10 @@ def byte_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
     return running((_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1))
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    return _SPACE[data]
+
+
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
           sums: np.ndarray | None = None) -> Words:
     """The words, runs of characters other than space and tab to carriage return.
