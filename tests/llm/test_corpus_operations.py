@@ -294,6 +294,15 @@ def test_the_tagger_finds_loose_notations_held_out(spark, sf001):
     assert total > 20 and found / total > 0.6
 
 
+def test_rare_kinds_are_trained_among_many_years(spark):
+    years = [" ".join(f"from {1000 + i} to {2000 + j}, then" for j in range(400)) for i in range(100)]
+    # Made-up addresses and numbers; the card number is a public test number.
+    rare = ["write to ann@example.org now", "host 192.0.2.17 is down", "card 4111 1111 1111 1111 used", "call +1 555 010 9999 today"]
+    windows = personal_data.training_windows(spark.createDataFrame([(text,) for text in years + rare], "text string"))
+    assert {kind for window in windows for kind, _, _ in personal_data.rule_spans(window)} == set(personal_data.KINDS)
+    assert set(rare) < set(windows) and len(windows) <= 6000
+
+
 def test_tagger_keeps_spans_whole():
     tags = Tagger(5, 2).decode(np.random.default_rng(0).integers(0, 5, (50, 30)))
     further = (tags[:, 1:] > 0) & (tags[:, 1:] % 2 == 0)

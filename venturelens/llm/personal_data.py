@@ -24,8 +24,8 @@ from venturelens.llm.tokens import strings
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 80, 40
-#: Bounds of the training sample: distinct windows, and decoded windows at a time.
-TRAINING_WINDOWS = 3000
+#: Bounds of the training sample: distinct windows with each kind of match, and without any.
+MATCHING_WINDOWS, OTHER_WINDOWS = 750, 3000
 DECODED_AT_ONCE = 4096
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -129,18 +129,34 @@ def _places(text: str) -> list[int]:
         "@" in text[at:at + WINDOW] or len(_HINT.findall(text[at:at + WINDOW])) >= 4)]
 
 
-def training_windows(docs: DataFrame, most: int = TRAINING_WINDOWS) -> list[str]:
-    """Distinct windows with digits or an at sign, at most `most`, chosen by their hash."""
+def training_windows(docs: DataFrame) -> list[str]:
+    """Distinct windows with digits or an at sign, chosen by their hash.
+
+    Each kind of match has its own share, and so have windows without any, so
+    that rare kinds are not lost among years and prices.
+    """
+    most = {kind: MATCHING_WINDOWS for kind in KINDS} | {"": OTHER_WINDOWS}
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[str, set[tuple[str, str]]] = {kind: set() for kind in most}
         for batch in batches:
             found = {text[at:at + WINDOW] for text in strings(batch.column(0)) if text for at in _places(text)}
-            least = sorted((hashlib.md5(w.encode("utf-8", "surrogatepass")).hexdigest(), w) for w in found)[:most]
-            yield pa.RecordBatch.from_pydict({"draw": pa.array([d for d, _ in least], pa.string()),
-                                              "text": pa.array([w for _, w in least], pa.string())})
+            for window in found:
+                draw = hashlib.md5(window.encode("utf-8", "surrogatepass")).hexdigest()
+                for kind in {kind for kind, _, _ in rule_spans(window)} or {""}:
+                    least[kind].add((draw, window))
+            least = {kind: set(sorted(own)[:most[kind]]) for kind, own in least.items()}
+        rows = [(kind, *row) for kind, own in least.items() for row in own]
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.string()) for i in range(3)],
+                                         ["kind", "draw", "text"])
 
-    rows = (docs.select(docs["text"]).mapInArrow(windows, "draw string, text string")
-            .groupBy("draw").agg(F.first("text").alias("text")).orderBy("draw").limit(most))
-    return [row["text"] for row in rows.collect()]
+    jobs.prepare(docs.sparkSession)
+    found = jobs.keep(docs.select(docs["text"]).mapInArrow(windows, "kind string, draw string, text string"), "windows")
+    drawn = {}
+    for kind, size in most.items():
+        own = found.where(F.col("kind") == kind).groupBy("draw").agg(F.first("text").alias("text"))
+        drawn |= {row["draw"]: row["text"] for row in own.orderBy("draw").limit(size).collect()}
+    return [drawn[draw] for draw in sorted(drawn)]
 
 
 def fit(windows: list[str], seed: int = 0) -> Tagger | None:
