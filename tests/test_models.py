@@ -1,12 +1,9 @@
-"""Model invariants: tree arrays agree with MLlib, TreeSHAP is exact and
-additive, saved models score the same, explanation rules hold."""
+"""Model invariants: TreeSHAP is exact and additive, saved models score the same, explanation rules hold."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from venturelens.learn import ensemble, explain, trees
@@ -19,23 +16,57 @@ def small(spark, sf001):
     return rows, feats
 
 
-def test_tree_arrays_match_mllib_and_brute_force_shapley(spark, small):
+def brute_force_shap(e: ensemble.Ensemble, x: np.ndarray) -> np.ndarray:
+    """Exact Shapley values of the path-dependent value function by
+    enumerating feature subsets; for checking TreeSHAP on tiny trees."""
+    from itertools import combinations
+    from math import factorial
+
+    used = sorted({int(f) for t in range(e.n_trees) for f in e.feature[t] if f >= 0})
+    m = len(used)
+
+    def value(row, subset):
+        total = 0.0
+        for t in range(e.n_trees):
+            def expv(node):
+                f = e.feature[t][node]
+                if f < 0:
+                    return e.value[t][node]
+                lc, rc = e.left[t][node], e.right[t][node]
+                if f in subset:
+                    return expv(lc if row[f] <= e.threshold[t][node] else rc)
+                c = e.cover[t]
+                return (c[lc] * expv(lc) + c[rc] * expv(rc)) / c[node]
+            total += e.weights[t] * expv(0)
+        return total
+
+    out = np.zeros((x.shape[0], e.n_features))
+    for r in range(x.shape[0]):
+        for j in used:
+            others = [f for f in used if f != j]
+            for size in range(len(others) + 1):
+                for sub in combinations(others, size):
+                    wgt = factorial(size) * factorial(m - size - 1) / factorial(m)
+                    s = set(sub)
+                    out[r, j] += wgt * (value(x[r], s | {j}) - value(x[r], s))
+    return out
+
+
+def test_shapley_values_match_all_feature_subsets(small):
     rows, feats = small
-    model = GBTClassifier(maxIter=1, maxDepth=2, seed=7).fit(rows)
-    ens = ensemble.from_model(spark, model, len(feats))
-    pdf = model.transform(rows).select(vector_to_array("probability")[1].alias("p"), "x").toPandas()
-    x = np.stack(pdf["x"].to_numpy())
-    assert np.abs(ens.probability(x) - pdf["p"].to_numpy()).max() < 1e-12
+    split = {s: rows.where(F.col("split") == s) for s in ("train", "val")}
+    ens = trees.fit_trees(split["train"], split["val"], feats, trees.TreeParams(max_depth=2), max_rounds=2).ensemble
+    x = np.stack(split["val"].select("x").toPandas()["x"].to_numpy())
     phi = ens.shap_values(x[:20])
-    assert np.abs(phi - ensemble.brute_force_shap(ens, x[:20])).max() < 1e-9
+    assert np.abs(phi - brute_force_shap(ens, x[:20])).max() < 1e-9
     assert np.abs(ens.expected_value() + phi.sum(1) - ens.log_odds(x[:20])).max() < 1e-9
 
 
 def test_saved_model_scores_the_same(spark, small, tmp_path):
     rows, feats = small
     split = {s: rows.where(F.col("split") == s) for s in ("train", "val", "test")}
-    fitted = trees.fit_trees(spark, split["train"], split["val"], feats,
-                             trees.TreeParams(max_depth=2), max_rounds=12, patience=3, first=12)
+    fitted = trees.fit_trees(split["train"], split["val"], feats, trees.TreeParams(max_depth=2),
+                             max_rounds=12, patience=3)
     root = str(tmp_path / "model")
     trees.save_trees(spark, root, fitted)
     loaded, info = trees.load_trees(spark, root)
@@ -127,17 +158,3 @@ def test_forest_selection_keeps_features_at_or_above_the_threshold(spark, sf001)
     everything = trees.select_by_forest(spark, sf001, threshold=0.0, trees=20,
                                         max_depth=4).toPandas()
     assert everything["selected"].all()
-
-
-def test_staged_scores_do_not_depend_on_the_batch_cut(spark, small, monkeypatch):
-    rows, feats = small
-    model = GBTClassifier(maxIter=6, maxDepth=2, seed=3).fit(rows)
-    ens = ensemble.from_model(spark, model, len(feats))
-    whole = trees.staged_scores(spark, ens, rows, "split").toPandas()
-    monkeypatch.setattr(trees, "STAGED_BATCH_ROWS", 13)
-    cut = trees.staged_scores(spark, ens, rows, "split").toPandas()
-    key = ["row_id", "round", "split"]
-    whole = whole.sort_values(key).reset_index(drop=True)
-    cut = cut.sort_values(key).reset_index(drop=True)
-    assert len(whole) == rows.count() * 6
-    assert whole.equals(cut)

@@ -1,26 +1,19 @@
-"""Fitted MLlib tree ensembles as NumPy arrays, for scoring and TreeSHAP.
+"""Fitted boosted trees as NumPy arrays, for scoring and TreeSHAP.
 
-A fitted model is saved by MLlib and its node table read back with Spark;
-the arrays are model-sized (trees x nodes), never data-sized, and are
-shipped to the executors inside ``mapInPandas`` closures. There they give
-per-round margins (for early stopping and training curves), truncated
-scores, and exact path-dependent Shapley values (Lundberg, Erion and Lee,
-2018), vectorised over the rows of an Arrow batch.
+The arrays are model-sized (trees x nodes), never data-sized, and are shipped to
+the executors inside ``mapInPandas`` closures. There they give scores and exact
+path-dependent Shapley values (Lundberg, Erion and Lee, 2018), vectorised over
+the rows of an Arrow batch.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import SparkSession
 
-from venturelens.session import job_dir
-
-GBT = "gbt"
-FOREST = "forest"
-
 
 @dataclass
 class Ensemble:
@@ -34,7 +27,6 @@ class Ensemble:
     cover: np.ndarray
     gain: np.ndarray
     weights: np.ndarray
-    kind: str
     n_features: int
 
     @property
@@ -45,7 +37,7 @@ class Ensemble:
         k = max(1, min(rounds, self.n_trees))
         return Ensemble(self.feature[:k], self.threshold[:k], self.left[:k], self.right[:k],
                         self.value[:k], self.cover[:k], self.gain[:k], self.weights[:k],
-                        self.kind, self.n_features)
+                        self.n_features)
 
     def leaf_values(self, x: np.ndarray) -> np.ndarray:
         """(rows, trees) value of the leaf each row reaches in each tree."""
@@ -67,20 +59,12 @@ class Ensemble:
             out[:, t] = self.value[t][node]
         return out
 
-    def staged_margins(self, x: np.ndarray) -> np.ndarray:
-        """(rows, trees) margin after each round: cumulative weighted sums."""
-        return np.cumsum(self.leaf_values(x) * self.weights[None, :], axis=1)
-
     def probability(self, x: np.ndarray) -> np.ndarray:
-        """Positive-class probability as MLlib computes it."""
-        leaves = self.leaf_values(x)
-        if self.kind == GBT:
-            margin = leaves @ self.weights
-            return 1.0 / (1.0 + np.exp(-2.0 * margin))
-        return leaves.mean(axis=1)
+        """Positive-class probability."""
+        return 1.0 / (1.0 + np.exp(-self.log_odds(x)))
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
-        return 2.0 * (self.leaf_values(x) @ self.weights)
+        return self.leaf_values(x) @ self.weights
 
     def expected_value(self) -> float:
         """Cover-weighted mean output: the base value of the attributions."""
@@ -89,15 +73,14 @@ class Ensemble:
             leaf = self.feature[t] < 0
             cov = np.where(leaf, self.cover[t], 0.0)
             total += self.weights[t] * float((cov * self.value[t]).sum() / self.cover[t][0])
-        return 2.0 * total if self.kind == GBT else total / self.n_trees
+        return total
 
     def shap_values(self, x: np.ndarray) -> np.ndarray:
-        """(rows, features) path-dependent TreeSHAP, in log-odds for boosted
-        trees; base value plus the row's sum equals its log-odds."""
+        """(rows, features) path-dependent TreeSHAP in log-odds; base value plus the row's sum equals its log-odds."""
         phi = np.zeros((x.shape[0], self.n_features))
         for t in range(self.n_trees):
             _tree_shap(self, t, x, phi, self.weights[t])
-        return 2.0 * phi if self.kind == GBT else phi / self.n_trees
+        return phi
 
 
 def _tree_shap(e: Ensemble, t: int, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
@@ -174,85 +157,25 @@ def _tree_shap(e: Ensemble, t: int, x: np.ndarray, phi: np.ndarray, scale: float
         recurse(0, 0, d, z, o, w, 1.0, np.ones(n), -1)
 
 
-def brute_force_shap(e: Ensemble, x: np.ndarray) -> np.ndarray:
-    """Exact Shapley values of the path-dependent value function by
-    enumerating feature subsets; for checking TreeSHAP on tiny trees."""
-    from itertools import combinations
-    from math import factorial
-
-    used = sorted({int(f) for t in range(e.n_trees) for f in e.feature[t] if f >= 0})
-    m = len(used)
-
-    def value(row, subset):
-        total = 0.0
-        for t in range(e.n_trees):
-            def expv(node):
-                f = e.feature[t][node]
-                if f < 0:
-                    return e.value[t][node]
-                lc, rc = e.left[t][node], e.right[t][node]
-                if f in subset:
-                    return expv(lc if row[f] <= e.threshold[t][node] else rc)
-                c = e.cover[t]
-                return (c[lc] * expv(lc) + c[rc] * expv(rc)) / c[node]
-            total += e.weights[t] * expv(0)
-        return 2.0 * total if e.kind == GBT else total / e.n_trees
-
-    out = np.zeros((x.shape[0], e.n_features))
-    for r in range(x.shape[0]):
-        for j in used:
-            others = [f for f in used if f != j]
-            for size in range(len(others) + 1):
-                for sub in combinations(others, size):
-                    wgt = factorial(size) * factorial(m - size - 1) / factorial(m)
-                    s = set(sub)
-                    out[r, j] += wgt * (value(x[r], s | {j}) - value(x[r], s))
-    return out
-
+NODE_COLUMNS = ("feature", "left", "right", "threshold", "value", "cover", "gain")
 
-def from_model(spark: SparkSession, model, n_features: int) -> Ensemble:
-    """Read a fitted GBT or random forest classifier into arrays.
 
-    The model is saved under the shared folder and its node table read back
-    with Spark; only the model's nodes reach the Spark driver.
-    """
-    path = f'{job_dir(spark, "models", "extract")}/{uuid.uuid4().hex}'
-    model.write().save(path)
-    return from_saved(spark, path, n_features)
+def write_ensemble(spark: SparkSession, path: str, ensemble: Ensemble) -> None:
+    """Store the trees as a table with one row per node."""
+    trees, nodes = ensemble.feature.shape
+    table = pd.DataFrame({name: getattr(ensemble, name).reshape(-1) for name in NODE_COLUMNS})
+    table["tree"], table["node"] = np.repeat(np.arange(trees), nodes), np.tile(np.arange(nodes), trees)
+    table["weight"] = np.repeat(ensemble.weights, nodes)
+    spark.createDataFrame(table[(table["cover"] > 0) | (table["node"] == 0)]).coalesce(1).write.parquet(path)
 
 
-def from_saved(spark: SparkSession, path: str, n_features: int) -> Ensemble:
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats",
-        "nodeData.gain", "nodeData.leftChild", "nodeData.rightChild",
-        "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold").collect()
-    meta = spark.read.parquet(f"{path}/treesMetadata").collect()
-    weights_by_tree = {int(r[0]): float(r[2]) for r in meta}
-    kind = GBT if "GBT" in spark.read.text(f"{path}/metadata").first()[0] else FOREST
-    n_trees = len(weights_by_tree)
-    size = max(int(r["id"]) for r in nodes) + 1
-    feature = np.full((n_trees, size), -1, dtype=np.int64)
-    threshold = np.zeros((n_trees, size))
-    left = np.full((n_trees, size), -1, dtype=np.int64)
-    right = np.full((n_trees, size), -1, dtype=np.int64)
-    value = np.zeros((n_trees, size))
-    cover = np.zeros((n_trees, size))
-    gain = np.zeros((n_trees, size))
-    for r in nodes:
-        t, i = int(r["treeID"]), int(r["id"])
-        stats = list(r["impurityStats"])
-        if kind == GBT:
-            value[t, i] = float(r["prediction"])
-            cover[t, i] = float(stats[0])
-        else:
-            total = float(sum(stats))
-            value[t, i] = float(stats[1]) / total if total > 0 and len(stats) > 1 else 0.0
-            cover[t, i] = total
-        if r["leftChild"] is not None and int(r["leftChild"]) >= 0:
-            feature[t, i] = int(r["featureIndex"])
-            threshold[t, i] = float(r["leftCategoriesOrThreshold"][0])
-            left[t, i], right[t, i] = int(r["leftChild"]), int(r["rightChild"])
-            gain[t, i] = float(r["gain"])
-    weights = np.array([weights_by_tree[t] for t in range(n_trees)])
-    return Ensemble(feature, threshold, left, right, value, cover, gain, weights, kind,
-                    n_features)
+def read_ensemble(spark: SparkSession, path: str, n_features: int) -> Ensemble:
+    table = spark.read.parquet(path).toPandas()
+    shape = table["tree"].max() + 1, table["node"].max() + 1
+    arrays = [np.full(shape, -1 if name in NODE_COLUMNS[:3] else 0.0).astype(np.int64 if name in NODE_COLUMNS[:3] else float)
+              for name in NODE_COLUMNS]
+    for name, array in zip(NODE_COLUMNS, arrays):
+        array[table["tree"], table["node"]] = table[name]
+    feature, left, right, threshold, value, cover, gain = arrays
+    weights = table.groupby("tree")["weight"].first().to_numpy()
+    return Ensemble(feature, threshold, left, right, value, cover, gain, weights, n_features)

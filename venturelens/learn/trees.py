@@ -1,17 +1,10 @@
-"""Boosted-tree classifiers of success with MLlib.
-
-Fitting is MLlib's distributed GBT. Early stopping on validation AUC with a
-patience works from one fit: the fitted trees are read into arrays (see
-``ensemble``), every validation row gets its margin after each round in a
-``mapInPandas`` pass, and the AUC of every round comes from one grouped
-evaluation. Because round k of a longer fit equals round k of a shorter one
-(same seed and data), the model truncated at the best round is the model a
-refit with that many rounds would give. When the best round lies within the
-patience of the last fitted round, the fit is repeated with twice the
-rounds, up to the cap.
-
-Tuning trials are independent fits; they are submitted from a thread pool
-so their Spark jobs share the cluster instead of running one after another.
+"""Boosted-tree classifiers of success: fits, tuning, period models and their jobs.
+
+Fits stop early on the validation AUC and keep the best round's trees (see
+``boosting``). Tuning draws its trials in waves: those of a wave run side by
+side, each in a task of its own under the full stopping rule, and the next wave
+is drawn near the good ones (see ``search``). Trials see up to
+``boosting.ROWS_AT_ONCE`` rows; the best one is fitted again on all rows.
 """
 
 from __future__ import annotations
@@ -24,60 +17,32 @@ from dataclasses import asdict, dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venturelens.functions.periods import PERIOD_MODEL_ROUTING, PERIOD_MODEL_TRAINING
-from venturelens.learn.ensemble import Ensemble, from_model, from_saved
+from venturelens.learn import boosting, search
+from venturelens.learn.boosting import MAX_ROUNDS, PATIENCE, TreeParams
+from venturelens.learn.ensemble import Ensemble, read_ensemble, write_ensemble
 from venturelens.operators.evaluation import (binary_metrics_of, roc_auc_of,
                                               threshold_counts, with_rates)
 from venturelens.operators import features as fx
-from venturelens.operators.ordered import bucket_count
 from venturelens.session import ship_package, use_utc
 from venturelens.sources.tables import list_dir, path_exists, store_dir
 
-MAX_ROUNDS = 1000
-PATIENCE = 50
-FIRST_CHUNK = 100
-# Successive halving: (boosting rounds, share of the trials that get them).
-RUNGS = ((4, 1.0), (16, 0.3), (48, 0.1))
 PARALLEL_FITS = 8
-# Most (row, round) scores one Arrow batch of staged scores holds.
-STAGED_BATCH_ROWS = 1_000_000
-
-
-@dataclass
-class TreeParams:
-    """Boosting parameters; ranges follow the search space of the tuner."""
-
-    max_depth: int = 3
-    learning_rate: float = 0.3
-    subsample: float = 1.0
-    colsample: float = 1.0
-    min_child_weight: int = 1
-    min_split_gain: float = 0.0
-    pos_weight: float = 1.0
-
-    def estimator(self, rounds: int, seed: int) -> GBTClassifier:
-        """MLlib counterpart. Column sampling is per node; the minimum gain
-        is scaled to MLlib's per-row variance gain; the positive-class
-        weight becomes a weight column."""
-        return GBTClassifier(
-            maxIter=rounds, maxDepth=int(self.max_depth), stepSize=float(self.learning_rate),
-            subsamplingRate=float(self.subsample),
-            featureSubsetStrategy=str(min(1.0, float(self.colsample))),
-            minInstancesPerNode=int(self.min_child_weight),
-            minInfoGain=float(self.min_split_gain) / 100.0, weightCol="weight",
-            featuresCol="features", labelCol="label", seed=seed, maxBins=32)
+#: Trials drawn and fitted at a time.
+WAVE = 8
 
 
 @dataclass
 class FittedTrees:
+    """The best round's trees, and the metrics of every fitted round."""
+
     ensemble: Ensemble
-    model: object
     features: list[str]
     best_round: int
     fitted_rounds: int
@@ -111,12 +76,7 @@ def tree_table(spark: SparkSession, data_dir: str, feature_set: str = "all",
     return rows.cache(), feats
 
 
-def _weighted(df: DataFrame, pos_weight: float) -> DataFrame:
-    return df.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(float(pos_weight)))
-                         .otherwise(F.lit(1.0)))
-
-
-# Scoring with extracted ensembles.
+# Scoring.
 
 def score_rows(spark: SparkSession, ens: Ensemble, rows: DataFrame,
                keep: list[str] | None = None) -> DataFrame:
@@ -140,115 +100,30 @@ def score_rows(spark: SparkSession, ens: Ensemble, rows: DataFrame,
     return rows.select(*keep, "x").mapInPandas(run, schema)
 
 
-def staged_scores(spark: SparkSession, ens: Ensemble, rows: DataFrame,
-                  group: str | None = None) -> DataFrame:
-    """(row_id, label, round, score) for every boosting round, with the
-    string column ``group`` carried along when given."""
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(ens)
-    keep = ["row_id", "label"] + ([group] if group else [])
-    schema = "row_id bigint, label double, round int, score double" + (
-        f", {group} string" if group else "")
+def _fit_data(train: DataFrame, val: DataFrame) -> DataFrame:
+    """Training rows and, marked as held out, validation rows."""
+    columns = ["row_id", "label", "x"]
+    return (train.select(*columns).withColumn("held_out", F.lit(False))
+            .unionByName(val.select(*columns).withColumn("held_out", F.lit(True))))
 
-    def run(batches):
-        e = bc.value
-        # Each input row becomes one output row per round: input batches are
-        # cut so that no output batch exceeds STAGED_BATCH_ROWS rows.
-        step = max(1, STAGED_BATCH_ROWS // max(1, e.n_trees))
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                pdf = batch.iloc[start:start + step]
-                x = np.stack(pdf["x"].to_numpy())
-                margins = e.staged_margins(x)
-                n, t = margins.shape
-                out = {
-                    "row_id": np.repeat(pdf["row_id"].to_numpy(), t),
-                    "label": np.repeat(pdf["label"].to_numpy(), t),
-                    "round": np.tile(np.arange(1, t + 1, dtype=np.int32), n),
-                    "score": (1.0 / (1.0 + np.exp(-2.0 * margins))).reshape(-1)}
-                if group:
-                    out[group] = np.repeat(pdf[group].to_numpy(), t)
-                yield pd.DataFrame(out)
-
-    return rows.select(*keep, "x").mapInPandas(run, schema)
 
-
-def round_metrics(spark: SparkSession, ens: Ensemble, rows: DataFrame,
-                  n_rows: int | None = None, group: str | None = None) -> pd.DataFrame:
-    """Log loss and AUC after every round (per value of ``group`` when
-    given); one row per round and group reaches the Spark driver.
-    ``n_rows`` (the row count, when known) sizes the AUC buckets without
-    another count."""
-    g = [group] if group else []
-    staged = staged_scores(spark, ens, rows, group).cache()
-    n_buckets = bucket_count(n_rows * ens.n_trees) if n_rows is not None else None
-    p = F.least(F.greatest(F.col("score"), F.lit(1e-15)), F.lit(1 - 1e-15))
-    loss = staged.groupBy(*g, "round").agg(F.avg(
-        -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))).alias("logloss"))
-    auc = roc_auc_of(staged.select(*g, "round", F.col("label").cast("int").alias("label"),
-                                   "score"), [*g, "round"], n_buckets).select(*g, "round", "auc")
-    out = loss.join(auc, [*g, "round"]).orderBy(*g, "round").toPandas()
-    staged.unpersist()
-    return out
-
-
-def stopping_round(aucs: list[float], patience: int) -> tuple[int, int | None]:
-    """(best round, round at which fitting stops), counted from 1.
-
-    Fitting stops at the first round that comes ``patience`` rounds after the
-    best so far without a gain; None when the AUCs end before that. Ties go to
-    the earliest round, and a missing AUC is no gain."""
-    best, leader = 1, -1.0
-    for i, auc in enumerate(aucs, 1):
-        if auc is not None and auc > leader:
-            best, leader = i, auc
-        elif i - best >= patience:
-            return best, i
-    return best, None
+def fit_trees(train: DataFrame, val: DataFrame, features: list[str], params: TreeParams | None = None,
+              max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE, seed: int = 42) -> FittedTrees:
+    """Fit with early stopping on validation AUC; keep the best round."""
+    params = params or TreeParams()
+    fit = boosting.fit(_fit_data(train, val), params, max_rounds, patience, seed)
+    return FittedTrees(fit.ensemble.truncate(fit.best_round), features, fit.best_round, len(fit.history), params,
+                       pd.DataFrame(fit.history))
 
 
-def fit_trees(spark: SparkSession, train: DataFrame, val: DataFrame, features: list[str],
-              params: TreeParams | None = None, max_rounds: int = MAX_ROUNDS,
-              patience: int = PATIENCE, first: int = FIRST_CHUNK, seed: int = 42,
-              with_train_history: bool = False) -> FittedTrees:
-    """Fit with early stopping on validation AUC; keep the best round."""
-    prm = params or TreeParams()
-    data = _weighted(train, prm.pos_weight)
-    n_val = val.count()
-    # With the training history wanted, training and validation rows are
-    # measured in the same pass.
-    both = (train.withColumn("_split", F.lit("train"))
-            .unionByName(val.withColumn("_split", F.lit("val")))) if with_train_history else None
-    rounds = min(first, max_rounds)
-    while True:
-        model = prm.estimator(rounds, seed).fit(data)
-        ens = from_model(spark, model, len(features))
-        if both is None:
-            hist = round_metrics(spark, ens, val, n_val)
-        else:
-            per_split = round_metrics(spark, ens, both, n_val, group="_split")
-            hist = (per_split[per_split["_split"] == "val"].drop(columns="_split")
-                    .reset_index(drop=True))
-        best, stop = stopping_round(hist["auc"].tolist(), patience)
-        if stop or rounds >= max_rounds:
-            break
-        rounds = min(max_rounds, rounds * 2)
-    hist = hist.head(stop or rounds).rename(columns={"logloss": "val_logloss", "auc": "val_auc"})
-    if both is not None:
-        th = (per_split[per_split["_split"] == "train"].drop(columns="_split")
-              .rename(columns={"logloss": "train_logloss", "auc": "train_auc"}))
-        hist = hist.merge(th, on="round")
-    return FittedTrees(ens.truncate(best), model, features, best, rounds, prm, hist)
-
-
-# Persistence: MLlib model files plus the chosen round and feature list.
+# Persistence: the node table and, beside it, the chosen round, features and parameters.
 
 def save_trees(spark: SparkSession, root: str, fitted: FittedTrees,
                extra: dict | None = None) -> str:
     """Save under a new version folder; the info file marks it complete."""
     numbers = [int(n[1:]) for n, _ in list_dir(spark, root) if n[1:].isdigit()]
     path = f"{root.rstrip('/')}/v{max(numbers, default=0) + 1}"
-    fitted.model.write().save(f"{path}/model")
+    write_ensemble(spark, f"{path}/nodes", fitted.ensemble)
     info = {"best_round": fitted.best_round, "features": fitted.features,
             "params": asdict(fitted.params), **(extra or {})}
     spark.createDataFrame([(json.dumps(info),)], "info string").coalesce(1).write.text(
@@ -264,8 +139,7 @@ def load_trees(spark: SparkSession, root: str) -> tuple[Ensemble, dict]:
         raise FileNotFoundError(f"no saved model under {root}")
     path = max(done, key=lambda p: int(p.rstrip("/").rsplit("v", 1)[1]))
     info = json.loads(spark.read.text(f"{path}/info").first()[0])
-    ens = from_saved(spark, f"{path}/model", len(info["features"]))
-    return ens.truncate(info["best_round"]), info
+    return read_ensemble(spark, f"{path}/nodes", len(info["features"])), info
 
 
 def _model_root(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -275,29 +149,13 @@ def _model_root(spark: SparkSession, data_dir: str, name: str) -> str:
 # Tuning.
 
 SEARCH_SPACE = {
-    "max_depth": (3, 12), "learning_rate": (0.01, 0.3), "subsample": (0.5, 1.0),
-    "colsample": (0.5, 1.0), "min_child_weight": (1, 10), "min_split_gain": (0.0, 1.0),
-    "pos_weight": (1.0, 10.0),
+    "max_depth": search.Span(3, 12, "whole"), "learning_rate": search.Span(0.01, 0.3, "log"),
+    "subsample": search.Span(0.5, 1.0), "colsample": search.Span(0.5, 1.0),
+    "min_child_weight": search.Span(1, 10, "whole"), "min_split_gain": search.Span(0.0, 1.0),
+    "pos_weight": search.Span(1.0, 10.0),
 }
 
 
-def draw_params(n: int, seed: int = 42) -> list[TreeParams]:
-    """Seeded draws: integer depth and child weight, log-uniform learning rate,
-    uniform fractions, gain and positive weight."""
-    rng = np.random.default_rng(seed)
-    out = []
-    for _ in range(n):
-        lo, hi = SEARCH_SPACE["learning_rate"]
-        out.append(TreeParams(
-            max_depth=int(rng.integers(3, 13)),
-            learning_rate=float(np.exp(rng.uniform(np.log(lo), np.log(hi)))),
-            subsample=float(rng.uniform(0.5, 1.0)), colsample=float(rng.uniform(0.5, 1.0)),
-            min_child_weight=int(rng.integers(1, 11)),
-            min_split_gain=float(rng.uniform(0.0, 1.0)),
-            pos_weight=float(rng.uniform(1.0, 10.0))))
-    return out
-
-
 def run_parallel(tasks: list, parallelism: int = PARALLEL_FITS) -> list:
     """Run zero-argument callables from a thread pool, keeping their order."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -305,58 +163,27 @@ def run_parallel(tasks: list, parallelism: int = PARALLEL_FITS) -> list:
         return [f.result() for f in futures]
 
 
-def trial_aucs(spark: SparkSession, trials: dict[int, Ensemble], val: DataFrame) -> dict[int, float]:
-    """Best validation AUC over the rounds of each trial, all measured in one pass."""
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(trials)
-    step = max(1, STAGED_BATCH_ROWS // max(e.n_trees for e in trials.values()))
-
-    def run(batches):
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                pdf = batch.iloc[start:start + step]
-                x = np.stack(pdf["x"].to_numpy())
-                for trial, ens in bc.value.items():
-                    margins = ens.staged_margins(x)
-                    n, t = margins.shape
-                    yield pd.DataFrame({
-                        "trial": trial, "round": np.tile(np.arange(1, t + 1), n),
-                        "label": np.repeat(pdf["label"].to_numpy(), t).astype(int),
-                        "score": margins.reshape(-1)})
-
-    staged = val.select("label", "x").mapInPandas(
-        run, "trial int, round int, label int, score double")
-    aucs = roc_auc_of(staged, ["trial", "round"]).groupBy("trial").agg(F.max("auc").alias("auc"))
-    return {r["trial"]: r["auc"] for r in aucs.collect()}
-
-
 def tune_trees(spark: SparkSession, train: DataFrame, val: DataFrame, test: DataFrame | None,
-               features: list[str], trials: int = 50, seed: int = 42,
-               rungs: tuple[tuple[int, float], ...] = RUNGS,
-               parallelism: int = PARALLEL_FITS) -> tuple[pd.DataFrame, FittedTrees]:
+               features: list[str], trials: int = 50, seed: int = 42, max_rounds: int = MAX_ROUNDS,
+               patience: int = PATIENCE) -> tuple[pd.DataFrame, FittedTrees]:
     """One row per trial with its validation AUC, and the best trial's model.
 
-    All trials get the first rung's boosting rounds; the best share of them goes
-    on to each further rung. The best trial of the last rung (ties to the lowest
-    number) is refitted under the full stopping rule, which gives the returned
-    model and, with a test split, the test AUC."""
-    drawn = draw_params(trials, seed)
-    train, val = train.cache(), val.cache()
-    aucs: dict[int, float] = {}
-    left = list(range(trials))
-    for rounds, share in rungs:
-        left = sorted(left, key=lambda i: (-(aucs.get(i) or 0.0), i))[:max(1, round(trials * share))]
-
-        def fit(p: TreeParams, rounds=rounds):
-            return lambda: from_model(
-                spark, p.estimator(rounds, seed).fit(_weighted(train, p.pos_weight)), len(features))
-
-        fits = run_parallel([fit(drawn[i]) for i in left], parallelism)
-        aucs.update(trial_aucs(spark, dict(zip(left, fits)), val))
-    best_i = min(left, key=lambda i: (-(aucs[i] or 0.0), i))
-    table = pd.DataFrame([{"trial": i + 1, **asdict(p), "val_auc": aucs[i], "is_best": i == best_i,
+    Every trial is fitted under the full stopping rule. The best one (ties to the
+    lowest number) is fitted again on all rows, which gives the returned model
+    and, with a test split, the test AUC."""
+    sample = boosting.draw_sample(_fit_data(train, val), seed=seed)
+    places, scores, drawn = np.empty((0, len(SEARCH_SPACE))), np.empty(0), []
+    while len(drawn) < trials:
+        wave = min(WAVE, trials - len(drawn))
+        places = np.concatenate([places, search.draw(SEARCH_SPACE, places, scores, wave, seed)])
+        new = [TreeParams(**values) for values in search.values(SEARCH_SPACE, places[len(drawn):])]
+        fits = boosting.fit_side_by_side(spark, sample, new, max_rounds, patience, seed)
+        drawn += new
+        scores = np.append(scores, [fit.history[fit.best_round - 1]["val_auc"] or 0.0 for fit in fits])
+    best_i = int(scores.argmax())
+    table = pd.DataFrame([{"trial": i + 1, **asdict(p), "val_auc": scores[i], "is_best": i == best_i,
                            "test_auc": None} for i, p in enumerate(drawn)])
-    best = fit_trees(spark, train, val, features, drawn[best_i], seed=seed)
+    best = fit_trees(train, val, features, drawn[best_i], max_rounds, patience, seed)
     if test is not None:
         scored = score_rows(spark, best.ensemble, test)
         auc = roc_auc_of(scored.select(F.col("label").cast("int").alias("label"), "score"))
@@ -401,8 +228,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the tree scheme's train split with early stopping on the
     validation split, save the model, and score the test split."""
     rows, feats = tree_table(spark, data_dir)
-    fitted = fit_trees(spark, _split(rows, "train"), _split(rows, "val"), feats,
-                       with_train_history=True)
+    fitted = fit_trees(_split(rows, "train"), _split(rows, "val"), feats)
     root = _model_root(spark, data_dir, "trees")
     save_trees(spark, root, fitted, {"history": fitted.history.to_dict("list")})
     scored = score_rows(spark, fitted.ensemble, _split(rows, "test"))
@@ -442,42 +268,40 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, trials: int = 50,
     return spark.read.parquet(path)
 
 
-def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
-                   params: TreeParams | None = None) -> DataFrame:
-    """k fits, each stopped early on its held-out fold and scored on it, run
-    side by side; per-fold metrics plus mean and sample deviation."""
-    rows, feats = tree_table(spark, data_dir)
-    pool = rows.where(F.col("split").isin("train", "val")).drop("split")
-    folds = fx.fold_assignment(pool.select("row_id", F.col("label").alias(fx.TARGET)),
-                               k, seed).select("row_id", "fold")
-    data = pool.join(folds, "row_id").cache()
+def fold_metrics(scored: DataFrame, extra: DataFrame | None = None) -> DataFrame:
+    """Metrics of each fold's scored rows, with their mean and sample deviation over the folds.
+
+    `extra` has more figures by fold, which are averaged alike."""
+    per = with_rates(threshold_counts(scored, ["fold"])).join(roc_auc_of(scored, ["fold"]).select("fold", "auc"), "fold")
+    per = per.select("fold", F.col("rows").alias("n_rows"), "auc", "accuracy", "precision", "recall", "f1")
+    per = (per if extra is None else per.join(extra, "fold")).cache()
+    metrics = per.columns[2:]
+    mean, std = (per.agg(F.lit(name).alias("fold"), F.sum("n_rows").alias("n_rows"), *[over(m).alias(m) for m in metrics])
+                 for name, over in (("mean", F.avg), ("std", F.stddev_samp)))
+    return per.unionByName(mean).unionByName(std)
+
+
+def cross_validate_trees(spark: SparkSession, rows: DataFrame, folds: DataFrame, features: list[str],
+                         params: TreeParams | None = None, seed: int = 42) -> DataFrame:
+    """One fit for each fold of (row_id, fold), stopped early on the held-out fold and scored on it."""
+    data = rows.join(folds.select("row_id", "fold"), "row_id").cache()
+    numbers = sorted(r["fold"] for r in data.select("fold").distinct().collect())
 
     def task(i: int):
-        return lambda: fit_trees(spark, data.where(F.col("fold") != i),
-                                 data.where(F.col("fold") == i), feats, params, seed=seed)
+        return lambda: fit_trees(data.where(F.col("fold") != i), data.where(F.col("fold") == i), features, params, seed=seed)
 
-    fits = run_parallel([task(i) for i in range(k)], min(k, PARALLEL_FITS))
     scored = None
-    for i, f in enumerate(fits):
-        s = score_rows(spark, f.ensemble, data.where(F.col("fold") == i), ["row_id", "label"])
-        s = s.withColumn("fold", F.lit(str(i)))
-        scored = s if scored is None else scored.unionByName(s)
-    scored = scored.withColumn("label", F.col("label").cast("int"))
-    per = with_rates(_counts(scored)).join(roc_auc_of(scored, ["fold"]).select("fold", "auc"),
-                                           "fold")
-    per = per.select("fold", F.col("rows").alias("n_rows"), "auc", "accuracy", "precision",
-                     "recall", "f1").cache()
-    metrics = ["auc", "accuracy", "precision", "recall", "f1"]
-    mean = per.agg(F.sum("n_rows").alias("n_rows"), *[F.avg(m).alias(m) for m in metrics])
-    std = per.agg(F.sum("n_rows").alias("n_rows"),
-                  *[F.stddev_samp(m).alias(m) for m in metrics])
-    return (per.unionByName(mean.withColumn("fold", F.lit("mean")))
-            .unionByName(std.withColumn("fold", F.lit("std")))
-            .select("fold", "n_rows", *metrics))
-
-
-def _counts(scored: DataFrame) -> DataFrame:
-    return threshold_counts(scored, ["fold"])
+    for i, fit in zip(numbers, run_parallel([task(i) for i in numbers])):
+        part = score_rows(spark, fit.ensemble, data.where(F.col("fold") == i)).withColumn("fold", F.lit(str(i)))
+        scored = part if scored is None else scored.unionByName(part)
+    return fold_metrics(scored.withColumn("label", F.col("label").cast("int")))
+
+
+def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Cross-validate over the folds that `assign_folds` gives the training and validation rows."""
+    rows, feats = tree_table(spark, data_dir)
+    pool = rows.where(F.col("split").isin("train", "val"))
+    return cross_validate_trees(spark, pool, fx.assign_folds(spark, data_dir, k, seed), feats, seed=seed)
 
 
 def train_period_models(spark: SparkSession, data_dir: str, trials: int = 30,
@@ -494,18 +318,19 @@ def train_period_models(spark: SparkSession, data_dir: str, trials: int = 30,
     base = fx.random_split(df.withColumn("period", period).where(F.col("period").isNotNull()),
                            seed)
     rows = model_rows(base, feats).cache()
-    out = []
-    for name in PERIOD_MODEL_TRAINING:
-        part = rows.where(F.col("period") == name)
-        table, best = tune_trees(spark, _split(part, "train"), _split(part, "val"), None,
-                                 feats, trials, seed)
-        save_trees(spark, _model_root(spark, data_dir, f"period_{name}"), best,
-                   {"period": name, "training_years": PERIOD_MODEL_TRAINING,
-                    "routing_years": PERIOD_MODEL_ROUTING})
-        m = _test_metrics(spark, best.ensemble, _split(part, "test")).first()
-        n_train = part.where(F.col("split") == "train").count()
-        out.append((name, n_train, int(m["rows"]), m["auc"], m["accuracy"], m["precision"],
-                    m["recall"], m["f1"]))
+
+    def evaluate(name: str):
+        def run() -> tuple:
+            part = rows.where(F.col("period") == name)
+            _, best = tune_trees(spark, _split(part, "train"), _split(part, "val"), None, feats, trials, seed)
+            save_trees(spark, _model_root(spark, data_dir, f"period_{name}"), best,
+                       {"period": name, "training_years": PERIOD_MODEL_TRAINING, "routing_years": PERIOD_MODEL_ROUTING})
+            m = _test_metrics(spark, best.ensemble, _split(part, "test")).first()
+            return (name, _split(part, "train").count(), int(m["rows"]), m["auc"], m["accuracy"], m["precision"],
+                    m["recall"], m["f1"])
+        return run
+
+    out = run_parallel([evaluate(name) for name in PERIOD_MODEL_TRAINING])
     return spark.createDataFrame(out, "period string, n_train bigint, n_test bigint, "
                                       "auc double, accuracy double, precision double, "
                                       "recall double, f1 double")
@@ -577,7 +402,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, trials: int = 30,
             feats = fx.select_features_of(df.columns, fx.ABLATIONS[name])
             rows = model_rows(fx.year_splits(df, "tree"), feats).cache()
             _, best = tune_trees(spark, _split(rows, "train"), _split(rows, "val"), None, feats,
-                                 trials, seed, parallelism=max(1, PARALLEL_FITS // 2))
+                                 trials, seed)
             m = _test_metrics(spark, best.ensemble, _split(rows, "test")).first()
             rows.unpersist()
             return (name, len(feats), m["auc"], m["accuracy"], m["precision"], m["recall"], m["f1"])

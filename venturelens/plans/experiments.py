@@ -39,7 +39,7 @@ def _features(columns: list[str], exclude: list[str]) -> list[str]:
     return chosen + [f"{f}_x_period" for f in fx.INTERACTION_FEATURES if f in columns]
 
 
-def boosted_tree_experiment(spark: SparkSession, data_dir: str, preset: str = "quick_test",
+def boosted_tree_experiment(spark: SparkSession, data_dir: str, preset: str = "baseline",
                             seed: int = 42) -> DataFrame:
     """Load, select features, add interactions, split by year, tune, refit
     with early stopping, cross-validate, evaluate, pick a threshold, compare
@@ -51,9 +51,8 @@ def boosted_tree_experiment(spark: SparkSession, data_dir: str, preset: str = "q
     feats = _features(df.columns, cfg["exclude"])
     rows = trees.model_rows(fx.year_splits(df, "tree"), feats).cache()
     split = {s: rows.where(F.col("split") == s) for s in ("train", "val", "test")}
-    table, best = trees.tune_trees(spark, split["train"], split["val"], None, feats,
-                                   cfg["trials"], seed)
-    fitted = trees.fit_trees(spark, split["train"], split["val"], feats, best.params, seed=seed)
+    table, fitted = trees.tune_trees(spark, split["train"], split["val"], None, feats,
+                                     cfg["trials"], seed)
     for k, v in asdict(fitted.params).items():
         log.parameter(k, v)
     log.parameter("preset", preset)
@@ -75,7 +74,9 @@ def boosted_tree_experiment(spark: SparkSession, data_dir: str, preset: str = "q
         for m in ("rows", "accuracy", "precision", "recall", "f1", "auc"):
             log.metric(f"period_{r['period']}", m, r[m])
     if cfg["cv"]:
-        cv = trees.cross_validate(spark, data_dir, params=fitted.params, seed=seed)
+        pool = rows.where(F.col("split").isin("train", "val"))
+        cv = trees.cross_validate_trees(spark, pool, fx.assign_folds(spark, data_dir, seed=seed), feats,
+                                        fitted.params, seed)
         for r in cv.where(F.col("fold").isin("mean", "std")).collect():
             for m in ("auc", "accuracy", "precision", "recall", "f1"):
                 log.metric(f"cv_{r['fold']}", m, r[m])
