@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from venturelens.learn import boosting, mlp, trees
+from venturelens.learn import boosting, trees
 from venturelens.operators import features
 
 
@@ -33,13 +33,6 @@ def test_rows_without_a_label_are_scored(spark, sf001):
     assert trees.model_rows(df, feats).where("label is null").count() == 0
 
 
-def test_weighting_keeps_every_row_and_the_balance(spark):
-    rows = spark.range(3000).select(F.col("id").alias("row_id"), (F.col("id") % 5 == 0).cast("double").alias("label"))
-    got = mlp.resample_by_weight(rows, {0: 0.625, 1: 2.5})
-    assert got.select("row_id").distinct().count() == 3000
-    assert got.where("label = 1").count() == got.where("label = 0").count() == 2400
-
-
 def test_tuning_marks_one_best_trial_and_refits_it(spark, sf001):
     rows, feats = trees.tree_table(spark, sf001)
     split = {s: rows.where(F.col("split") == s) for s in ("train", "val", "test")}

@@ -128,21 +128,15 @@ def test_background_attributions_add_up_for_a_nonlinear_scorer(spark, sf001):
 
 
 def test_network_stops_after_patience_with_contiguous_history(spark, sf0001):
-    from venturelens.learn import mlp
-
-    rows, feats, _ = mlp.scaled_table(spark, sf0001)
-    model, best, history = mlp.fit_network(
-        rows.where(F.col("split") == "train"), rows.where(F.col("split") == "val"),
-        len(feats), max_epochs=8, patience=2, iters=1)
-    epochs = sorted({e for e, _, _, _ in history})
-    assert epochs == list(range(1, len(epochs) + 1))
-    last = epochs[-1]
-    assert 1 <= best <= last
-    assert last == 8 or last - best == 2
-    val_auc = {e: v for e, s, m, v in history if s == "val" and m == "auc"}
-    top = max(v for v in val_auc.values() if v is not None)
-    assert best == min(e for e, v in val_auc.items() if v == top)
-    assert model is not None
+    from venturelens.learn import mlp, network
+
+    rows, _, _ = mlp.scaled_table(spark, sf0001)
+    fit = network.fit(mlp.split_data(rows), network.NetParams(), {0: 1.0, 1: 1.0}, max_epochs=8, patience=2)
+    val_auc = {e: v for e, s, m, v in fit.history if s == "val" and m == "auc"}
+    last = max(val_auc)
+    assert list(val_auc) == list(range(1, last + 1))
+    assert last == 8 or last - fit.best_epoch == 2
+    assert fit.best_epoch == max(val_auc, key=lambda e: (val_auc[e], -e))
 
 
 def test_forest_selection_keeps_features_at_or_above_the_threshold(spark, sf001):

@@ -1,20 +1,19 @@
 """The whole modelling experiments, each recorded as one experiment run.
 
 Presets name the feature groups and the budget: ``baseline``, ``no_econ``,
-``only_team`` and ``only_lda`` tune with 40 trials and cross-validate;
-``quick_test`` tunes with 5 trials and skips cross-validation.
+``only_team`` and ``only_lda`` tune trees with 40 trials and networks with up to
+81 epochs, and cross-validate; ``quick_test`` tunes with 5 trials or 9 epochs and
+skips cross-validation.
 """
 
 from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venturelens.learn import explain, mlp, trees
+from venturelens.learn import explain, mlp, network, trees
 from venturelens.learn.experiments import ExperimentLog, append_run, log_split_metrics
 from venturelens.operators import evaluation as ev
 from venturelens.operators import features as fx
@@ -22,13 +21,13 @@ from venturelens.session import use_utc
 from venturelens.sources.tables import store_dir
 
 PRESETS = {
-    "baseline": {"exclude": [], "trials": 40, "cv": True},
-    "no_econ": {"exclude": ["econ_vc"], "trials": 40, "cv": True},
+    "baseline": {"exclude": [], "trials": 40, "cv": True, "epochs": 81},
+    "no_econ": {"exclude": ["econ_vc"], "trials": 40, "cv": True, "epochs": 81},
     "only_team": {"exclude": ["econ_vc", "temporal", "location", "lda_topics"],
-                  "trials": 40, "cv": True},
+                  "trials": 40, "cv": True, "epochs": 81},
     "only_lda": {"exclude": ["team_competency", "econ_vc", "temporal", "location"],
-                 "trials": 40, "cv": True},
-    "quick_test": {"exclude": [], "trials": 5, "cv": False},
+                 "trials": 40, "cv": True, "epochs": 81},
+    "quick_test": {"exclude": [], "trials": 5, "cv": False, "epochs": 9},
 }
 
 
@@ -95,52 +94,48 @@ def boosted_tree_experiment(spark: SparkSession, data_dir: str, preset: str = "b
     return append_run(spark, f"{root}/experiments", log)
 
 
-def neural_experiment(spark: SparkSession, data_dir: str, preset: str = "quick_test",
+def neural_experiment(spark: SparkSession, data_dir: str, preset: str = "baseline",
                       seed: int = 42) -> DataFrame:
-    """Load, split, scale, weight classes, tune, fit, permutation importance
-    and evaluation by period; returns the recorded run."""
+    """Load, split, scale, weight classes, tune, fit the tuned network,
+    cross-validate it, permutation importance and evaluation by period; returns
+    the recorded run."""
     cfg = PRESETS[preset]
     log = ExperimentLog(f"neural_{preset}")
     rows, feats, scaler = mlp.scaled_table(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    val = rows.where(F.col("split") == "val")
-    weights = mlp.class_weight_map(train)
-    tuned = mlp.tune_networks(spark, train, val, len(feats), trials=max(3, cfg["trials"]),
-                              max_epochs=9, seed=seed)
-    best = tuned[tuned["is_best"]].iloc[0]
-    log.parameter("tuned_hidden", "-".join(str(h) for h in best["hidden"]))
-    log.parameter("tuned_learning_rate", float(best["learning_rate"]))
-    model, epoch, history = mlp.fit_network(mlp.resample_by_weight(train, weights, seed), val,
-                                            len(feats), seed=seed)
-    log.parameter("hidden", "-".join(str(h) for h in mlp.HIDDEN))
-    log.parameter("best_epoch", epoch)
+    data = mlp.split_data(rows)
+    weights = mlp.class_weight_map(rows.where(F.col("split") == "train"))
+    tuned, params = mlp.tune_networks(spark, data, weights, cfg["epochs"], seed)
+    fit = network.fit(data, params, weights, seed=seed)
+    for k, v in asdict(params).items():
+        log.parameter(k, "-".join(map(str, v)) if k == "hidden" else v)
+    log.parameter("best_epoch", fit.best_epoch)
     for k, v in weights.items():
         log.parameter(f"class_weight_{k}", v)
-    scored = model.transform(rows).select(
-        "row_id", "split", F.col("label").cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("score")).cache()
+    scored = network.score(rows, fit.network, ["row_id", "split", "label"]).withColumn(
+        "label", F.col("label").cast("int")).cache()
     log_split_metrics(log, scored)
     years = fx.read_features(spark, data_dir).select("row_id", fx.YEAR)
     for r in ev.period_metrics_of(scored.join(years, "row_id")).collect():
         for m in ("rows", "accuracy", "precision", "recall", "f1", "auc"):
             log.metric(f"period_{r['period']}", m, r[m])
-    assembler = VectorAssembler(inputCols=feats, outputCol="features")
+    if cfg["cv"]:
+        pool = rows.where(F.col("split").isin("train", "val"))
+        folds = fx.assign_folds(spark, data_dir, seed=seed)
+        for r in mlp.cross_validate_networks(spark, pool, folds, params, seed).where(
+                F.col("fold").isin("mean", "std")).collect():
+            for m in ("auc", "accuracy", "precision", "recall", "f1", "best_epoch"):
+                log.metric(f"cv_{r['fold']}", m, r[m])
 
     def net_scores(frame: DataFrame) -> DataFrame:
         keep = [c for c in frame.columns if c not in feats]
-        out = model.transform(assembler.transform(frame))
-        return out.select(*keep, vector_to_array("probability")[1].alias("score"))
+        return network.score(frame.withColumn("x", F.array(*feats)), fit.network, keep)
 
     plain = rows.where(F.col("split") == "val").select(
-        "row_id", F.col("label").cast("int").alias("label"),
-        *[vector_to_array("features")[i].alias(f) for i, f in enumerate(feats)])
-    drops = explain.permutation_drops(plain, feats, repeats=3, seed=seed,
-                                      frame_scorer=net_scores)
+        "row_id", F.col("label").cast("int").alias("label"), *[F.col("x")[i].alias(f) for i, f in enumerate(feats)])
+    drops = explain.permutation_drops(plain, feats, seed=seed, frame_scorer=net_scores)
     for r in drops.orderBy(F.col("mean_drop").desc()).limit(10).collect():
         log.metric("permutation", f"mean_drop:{r['feature']}", r["mean_drop"])
     root = store_dir(spark, data_dir)
-    mlp.save_network(spark, f"{root}/models/experiment_mlp", model, scaler,
-                     {"features": feats, "best_epoch": epoch, "history": history})
-    log.note(f"preset {preset}: network with sigmoid hidden layers, class weights by "
-             f"resampling")
+    mlp.save_network(spark, f"{root}/models/experiment_mlp", fit, scaler, {"features": feats})
+    log.note(f"preset {preset}: {len(tuned)} tuning trials, best val AUC {float(tuned['val_auc'].max()):.4f}")
     return append_run(spark, f"{root}/experiments", log)
