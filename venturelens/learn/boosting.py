@@ -74,11 +74,14 @@ class Tree:
 
 
 def cut_points(x: np.ndarray, bins: int = MAX_BINS) -> np.ndarray:
-    """Up to bins - 1 cuts for each feature, halfway between values, filled up with infinity."""
+    """Up to bins - 1 cuts for each feature, halfway between values, filled up with infinity.
+
+    Missing values (NaN) lie beyond all cuts and go right at every split."""
     out = np.full((x.shape[1], bins - 1), np.inf)
     for row, column in zip(out, x.T):
+        column = column[~np.isnan(column)]
         values = np.unique(column)
-        at = np.arange(len(values) - 1)
+        at = np.arange(max(len(values) - 1, 0))
         if len(values) > bins:
             shares = np.quantile(column, np.arange(1, bins) / bins, method="lower")
             at = np.unique(np.minimum(np.searchsorted(values, shares), len(values) - 2))
