@@ -139,9 +139,7 @@ def _edited(words: list[str], edits: int, name: str) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("few_pairs", [minhash.FEW_PAIRS, 0])
-def test_copies_alike_only_to_their_base_share_its_class(spark, monkeypatch, few_pairs):
-    monkeypatch.setattr(minhash, "FEW_PAIRS", few_pairs)
+def test_copies_alike_only_to_their_base_share_its_class(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK", 50)
     base = [f"b{i}" for i in range(400)]
     # Seven edits: similarity 0.84 to the base, and 0.7 to most other copies.
@@ -322,3 +320,61 @@ def test_url_rules_and_reputation(spark):
     assert all((got[i]["host"], got[i]["path"], got[i]["verdict"]) == ("", "", "allow") for i in (6, 7, None))
     assert got[4]["good_share"] < got[8]["good_share"] < got[5]["good_share"]
     assert {r["verdict"] for r in hosts.judge(pages, outcomes.limit(0)).where("rule is null").collect()} == {"allow"}
+
+
+def test_texts_that_share_an_id_lose_only_true_repeats(spark):
+    rows = [(1, "first line of one text here\nshared line of many words here"), (1, "another text under this id"), (1, None),
+            (2, "shared line of many words here\nand a line of its own after it"), (2, "and a line of its own after it"), (2, "")]
+    left = line_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = [line for r in left for line in (r["text"] or "").split("\n") if line]
+    assert sorted(kept) == sorted({line for _, text in rows for line in (text or "").split("\n") if line})
+    assert len(left) == len(rows)
+
+
+def test_mix_takes_rows_without_an_id_on_their_own(spark):
+    rows = [(None, f"text number {i} {'word ' * (i % 9)}", f"s{i % 3}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = mixing.mix(docs)
+    taken = Counter(r["text"] for r in mixing.take(docs, copies).collect())
+    assert sum(taken.values()) == copies.agg(F.sum("copies")).first()[0]
+    assert 0 < len(taken) <= 300
+
+
+def test_pages_get_the_labels_of_their_passages(spark):
+    good, bad = "eight words make up this good first passage", "eight words make up this bad second passage"
+    documents = spark.createDataFrame([(1, f"{good}\nshort"), (2, bad), (3, bad), (4, None), (5, good)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 0, None), (4, 1, 0)], "doc_id long, quality int, toxic int")
+    pages = [(1, "http://a.com/", f"<html><nav>{bad}</nav><p>{good.replace('good', '<b>good</b>')}</p></html>"),
+             (2, "http://b.com/", f"<h1>{bad}</h1><script>{good}</script>"), (3, "http://c.com/", "<p>short</p>"), (4, None, None)]
+    found = hosts.labelled_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), documents, labels)
+    assert sorted(map(tuple, found.collect())) == [("a.com", 1), ("b.com", 0)]
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    """Groups around a base whose copies are alike to it, but often not to each other."""
+    rng, texts = random.Random(8), {}
+    for group in range(12):
+        base = [f"g{group}w{j}" for j in range(300)]
+        texts[len(texts)] = base
+        for _ in range(rng.choice([1, 3, 25])):
+            copy = list(base)
+            for at in rng.sample(range(0, 300, 6), rng.randint(1, 9)):
+                copy[at] = f"x{rng.random()}"
+            texts[len(texts)] = copy
+    sets = {i: {tuple(words[j:j + 5]) for j in range(len(words) - 4)} for i, words in texts.items()}
+    least = {i: i for i in texts}
+
+    def root(i: int) -> int:
+        while least[i] != i:
+            i = least[i]
+        return i
+
+    for i in texts:
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                a, b = sorted((root(i), root(j)))
+                least[b] = a
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in minhash.near_duplicates(docs).collect()}
+    assert sum(got[i] == root(i) for i in texts) >= 0.97 * len(texts)
+    assert all(root(i) == root(got[i]) for i in texts)

@@ -15,6 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venturelens.llm import jobs
 from venturelens.sources.tables import table_path
 
 #: (verdict, host and path prefix).
@@ -155,8 +156,9 @@ def labelled_pages(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     counting once with the mean of the documents that hold it.
     """
     good = ((F.coalesce("quality", F.lit(1)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")
-    judged = (documents.join(labels.select("doc_id", good.alias("good")), "doc_id")
-              .select(F.explode(_passages(F.col("text"))).alias("passage"), "good")
+    # Keys of passages, not whole texts, are shuffled to meet their labels.
+    judged = (documents.select("doc_id", F.explode(_passages(F.col("text"))).alias("passage"))
+              .join(labels.select("doc_id", good.alias("good")), "doc_id")
               .groupBy("passage").agg(F.avg("good").alias("good")))
     found = pages.select("page_id", split_url(F.col("url"))[0].alias("host"),
                          F.explode(_passages(visible_text(F.col("html")))).alias("passage"))
@@ -168,4 +170,4 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URLs of all landed pages, with the document labels that reach pages by shared passages."""
     pages, documents, labels = (spark.read.parquet(table_path(data_dir, name))
                                 for name in ("pages", "documents", "labels"))
-    return judge(pages, labelled_pages(pages, documents, labels))
+    return judge(pages, jobs.keep(labelled_pages(pages, documents, labels), "labelled-pages"))

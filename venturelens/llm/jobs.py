@@ -12,6 +12,7 @@ from venturelens.sources.tables import table_path
 
 #: Documents are long, so few of them fill an Arrow batch.
 BATCH_ROWS = 1000
+BATCH_BYTES = 4 << 20
 
 
 def prepare(spark: SparkSession) -> None:
@@ -20,6 +21,7 @@ def prepare(spark: SparkSession) -> None:
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
         spark.conf.set(setting, str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
@@ -204,8 +204,12 @@ def near_lines(docs: DataFrame, firsts: DataFrame, halves: DataFrame) -> DataFra
             .where(_near("text", "earlier")).select("line_key").distinct())
 
 
+def _place(docs: DataFrame, id_column: str) -> Column:
+    return F.struct(docs[id_column].alias("id"), F.xxhash64(docs["text"]).alias("text"))
+
+
 def find_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """(id, dropped) for documents that lose lines: the numbers of those lines, from 0.
+    """(id, dropped) for documents that lose lines: id and text hash, and the numbers of those lines, from 0.
 
     A line is dropped if an earlier one, by id and then by place, has the same
     words or is one edit apart: one word changed, added or left out, or in lines of
@@ -213,10 +217,11 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     shorter ones are alike by chance. Case (A to Z) and white space do not count.
     Lines of fewer than five words without a letter or digit, such as rules and
     brackets, always stay. So do the lines of documents without an id, which have
-    no place in the order; rows that repeat an id count as one document.
+    no place in the order. Different texts under one id are documents of their
+    own, ordered by their hashes; rows that repeat an id and a text count as one.
     """
     jobs.prepare(docs.sparkSession)
-    docs = docs.where(docs[id_column].isNotNull()).select(docs[id_column].alias("id"), docs["text"])
+    docs = docs.where(docs[id_column].isNotNull()).select(_place(docs, id_column).alias("id"), docs["text"])
     lines = jobs.keep(_scan(docs), "line-keys")
     firsts = jobs.keep(
         lines.groupBy("line_key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("rows"))
@@ -249,7 +254,7 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     columns stay as they are, but for one named n_dropped, which is replaced.
     """
     repeats = find_repeats(docs, id_column).select(F.col("id").alias("_id"), F.col("dropped").alias("_dropped"))
-    joined = docs.drop("n_dropped").join(repeats, docs[id_column] == repeats["_id"], "left")
+    joined = docs.drop("n_dropped").join(repeats, _place(docs, id_column) == repeats["_id"], "left")
     return joined.withColumns({"text": _strip("text", "_dropped"),
                                "n_dropped": F.coalesce(F.array_size("_dropped"), F.lit(0))}).drop("_id", "_dropped")
 

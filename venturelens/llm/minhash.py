@@ -27,8 +27,6 @@ COORDINATES = BANDS * ROWS
 NONE = np.uint64((1 << 64) - 1)
 #: Texts on each side of a block whose pairs one task compares.
 BLOCK = 1000
-#: So many pairs are compared at once, without looking for hubs that would save some.
-FEW_PAIRS = 1_000_000
 
 
 def _uniform(key: np.ndarray) -> np.ndarray:
@@ -202,20 +200,24 @@ def _unsettled(rows: DataFrame, links: DataFrame) -> DataFrame:
     return jobs.keep(known.drop("degree").join(buckets.where("main.class != other.class"), "band"), "unsettled")
 
 
-def _across(unsettled: DataFrame, signed: DataFrame, least: float) -> DataFrame:
-    """All pairs (a, b) of a bucket's texts that are of different classes and have alike signatures.
+def _across(unsettled: DataFrame, signed: DataFrame, least: float, tried: DataFrame | None, most: int) -> DataFrame:
+    """Pairs (a, b) of a bucket's texts that are of different classes and have alike signatures.
 
-    One of the two is always outside the main class, so those texts are compared
-    with the whole bucket, in blocks of about BLOCK by BLOCK texts.
+    Each text outside its bucket's main class gets its `most` most alike partners,
+    but for pairs that were `tried` before. Such texts are compared with the whole
+    bucket, in blocks of about BLOCK by BLOCK texts.
     """
     def compare(block: pa.Table) -> pa.Table:
         key, group, outside = (block[name].to_numpy() for name in ("text_key", "class", "outside"))
         signature = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
         every, pairs = np.flatnonzero(~outside), [np.zeros((2, 0), np.int64)]
-        signatures_, groups = signature[every], group[every]
+        signatures_, groups, known = signature[every], group[every], block["tried"].to_pylist()
         for i in np.flatnonzero(outside):
             equal = np.count_nonzero(signatures_ == signature[i], axis=1)
-            near = key[every[(equal >= least * COORDINATES) & (groups != group[i])]]
+            near = np.flatnonzero((equal >= least * COORDINATES) & (groups != group[i]))
+            if known[i]:
+                near = near[~np.isin(key[every[near]], known[i])]
+            near = key[every[near[np.lexsort((key[every[near]], -equal[near]))[:most]]]]
             pairs.append(np.stack([np.maximum(near, key[i]), np.minimum(near, key[i])]))
         a, b = np.concatenate(pairs, axis=1)
         return pa.table({"a": a, "b": b})
@@ -226,9 +228,15 @@ def _across(unsettled: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     texts = unsettled.select("band", "text_key", "class", (F.col("class") != F.col("main.class")).alias("outside"),
                              blocks(F.col("size") - F.col("main.size")).alias("rows"), blocks(F.col("size")).alias("columns"))
     texts = texts.join(signed.select("text_key", "signature"), "text_key")
+    none = F.lit(None).cast("array<long>").alias("tried")
+    if tried is None:
+        texts = texts.withColumn("tried", none)
+    else:
+        both = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        texts = texts.join(both.groupBy(F.col("a").alias("text_key")).agg(F.collect_set("b").alias("tried")), "text_key", "left")
     shown = ["band", "text_key", "class", "signature"]
-    left = texts.where("outside").select(*shown, "outside", own("rows").alias("row"), each("columns").alias("column"))
-    right = texts.select(*shown, F.lit(False).alias("outside"), each("rows").alias("row"), own("columns").alias("column"))
+    left = texts.where("outside").select(*shown, "tried", "outside", own("rows").alias("row"), each("columns").alias("column"))
+    right = texts.select(*shown, none, F.lit(False).alias("outside"), each("rows").alias("row"), own("columns").alias("column"))
     return left.unionByName(right).groupBy("band", "row", "column").applyInArrow(compare, "a long, b long").distinct()
 
 
@@ -239,22 +247,24 @@ def near_links(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARI
 
     Texts with an equal band meet in a bucket. There each is first compared with
     the bucket's two ends (by key), which joins most large groups at two
-    comparisons a text. Where a bucket still holds several classes, all its pairs
-    from different classes are compared. If these are many, texts are compared
-    with their bucket's hubs before, as long as that settles most of them. The
-    signatures' estimate only rules out pairs more than three standard errors
-    below the threshold; the shingles of the others are compared.
+    comparisons a text. Where a bucket still holds several classes, its texts are
+    compared with the hubs of its largest and smallest class, as long as that
+    settles most of them. Each text left then gets its most alike partner in
+    another class, and if that one fails, the next two, four and so on, until all
+    pairs that could join classes are tried. The signatures' estimate only rules
+    out pairs more than three standard errors below the threshold; the shingles of
+    the others are compared.
     """
     least = similarity - 3 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return jobs.keep(_similar(jobs.keep(pairs, "pairs"), texts, similarity), "links")
+        return jobs.keep(_similar(pairs, texts, similarity), "links")
 
     rows = signed.select("text_key", F.explode("bands").alias("band"))
     ends = rows.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.count("*").alias("size"))
     rows = jobs.keep(rows.join(ends.where("low < high"), "band"), "buckets")
     pairs = _pairs(rows.select("text_key", F.explode(F.array("low", "high")).alias("end")), "end")
-    links = linked(_alike(pairs, signed, least))
+    links = linked(jobs.keep(_alike(pairs, signed, least), "pairs"))
     rows = rows.where("size > 3").select("band", "text_key")    # of three texts, the ends have met all
     before = None
     while True:
@@ -262,11 +272,19 @@ def near_links(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARI
         left = unsettled.where("class != main.class").agg(F.sum("size")).first()[0]
         if not left:
             return links
-        if left <= FEW_PAIRS or before and left > before / 2:
-            return links.unionByName(linked(_across(unsettled, signed, least)))
+        if before and left > before / 2:
+            break
         hubs = unsettled.select("text_key", "class", F.explode(F.array("main", "other")).alias("part")).where("class != part.class")
         pairs = _pairs(hubs.select("text_key", F.col("part.hub").alias("hub")), "hub")
-        links, before = links.unionByName(linked(_alike(pairs, signed, least))), left
+        links, before = links.unionByName(linked(jobs.keep(_alike(pairs, signed, least), "pairs"))), left
+    tried, most = None, 1
+    while True:
+        pairs = jobs.keep(_across(unsettled, signed, least, tried, most), "pairs")
+        if pairs.isEmpty():
+            return links
+        links = links.unionByName(linked(pairs))
+        tried, most = pairs if tried is None else tried.unionByName(pairs), most * 2
+        unsettled = _unsettled(rows, links)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:

@@ -99,7 +99,7 @@ def _settle(rows: DataFrame, last: bool) -> DataFrame:
 
 def mix(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float] = WEIGHTS,
         share: float = SHARE, most: float = MAX_COPIES, id_column: str = "doc_id") -> DataFrame:
-    """How often to take each document: id, size, source_size, target, copies.
+    """How often to take each document: id, size, source_size, target, copies, row_key.
 
     The sources share `share` times the words of all documents by weight, each
     at most `most` times its own. `weights` names a weight for each source, or
@@ -113,7 +113,8 @@ def mix(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float] =
     jobs.prepare(spark)
     rows = jobs.keep(docs.select(
         docs[id_column].alias("id"), docs["source"].cast("string").alias("source"),
-        word_count(docs["text"]).alias("size"), F.xxhash64(docs[id_column]).alias("draw")), "sizes")
+        word_count(docs["text"]).alias("size"), F.xxhash64(docs[id_column]).alias("draw"),
+        _row_key(docs, id_column).alias("row_key")), "sizes")
     totals = sorted((r["source"] is None, r["source"] or "", r["size"], r["rows"])
                     for r in rows.groupBy("source").agg(
                         F.sum("size").alias("size"), F.count("*").alias("rows")).collect())
@@ -142,14 +143,19 @@ def mix(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float] =
         left = done.where(fraction).withColumn("group", F.floor(F.col("group") / FAN_IN))
         most_groups = -(-most_groups // FAN_IN)
     return decided.select(F.col("id").alias(id_column), "size", "source_size", "target",
-                          (F.col("whole") + F.col("part")).cast("int").alias("copies"))
+                          (F.col("whole") + F.col("part")).cast("int").alias("copies"), "row_key")
+
+
+def _row_key(docs: DataFrame, id_column: str) -> Column:
+    return F.xxhash64(docs[id_column], docs["source"], docs["text"])
 
 
 def take(docs: DataFrame, copies: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents, each as often as `copies` says; rows that repeat an id are taken equally often."""
-    often = (copies.groupBy(F.col(id_column).alias("_id")).agg(F.min("copies").alias("_copies"))
-             .where("_copies > 0"))
-    return (docs.join(often, docs[id_column].eqNullSafe(often["_id"]))
+    """The documents, each as often as `copies` says.
+
+    Rows that repeat an id, a source and a text are all taken as often as the one taken most."""
+    often = copies.groupBy("row_key").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    return (docs.join(often, _row_key(docs, id_column) == often["row_key"])
             .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(*[docs[c] for c in docs.columns]))
 

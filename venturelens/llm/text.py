@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 LENGTH = np.uint64(0xD6E8FEB86659FD93)
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 NEWLINE = 10
 
 _SPACE = np.zeros(256, bool)
