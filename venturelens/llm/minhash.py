@@ -27,6 +27,8 @@ COORDINATES = BANDS * ROWS
 NONE = np.uint64((1 << 64) - 1)
 #: Texts on each side of a block whose pairs one task compares.
 BLOCK = 1000
+#: How the number of partners tried for a text grows from one step to the next.
+MORE_PARTNERS = 8
 
 
 def _uniform(key: np.ndarray) -> np.ndarray:
@@ -250,8 +252,8 @@ def near_links(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARI
     comparisons a text. Where a bucket still holds several classes, its texts are
     compared with the hubs of its largest and smallest class, as long as that
     settles most of them. Each text left then gets its most alike partner in
-    another class, and if that one fails, the next two, four and so on, until all
-    pairs that could join classes are tried. The signatures' estimate only rules
+    another class, and if that one fails, MORE_PARTNERS times as many each time,
+    until all pairs that could join classes are tried. The signatures' estimate only rules
     out pairs more than three standard errors below the threshold; the shingles of
     the others are compared.
     """
@@ -282,9 +284,11 @@ def near_links(signed: DataFrame, texts: DataFrame, similarity: float = SIMILARI
         pairs = jobs.keep(_across(unsettled, signed, least, tried, most), "pairs")
         if pairs.isEmpty():
             return links
-        links = links.unionByName(linked(pairs))
-        tried, most = pairs if tried is None else tried.unionByName(pairs), most * 2
-        unsettled = _unsettled(rows, links)
+        new = linked(pairs)
+        tried, most = pairs if tried is None else tried.unionByName(pairs), most * MORE_PARTNERS
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            unsettled = _unsettled(rows, links)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
