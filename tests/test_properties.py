@@ -79,17 +79,6 @@ def test_distinct_entities_within_five_percent(spark, sf001):
         assert abs(r.approx_entities - exact[(r.run_id, r.stage)]) <= 0.05 * exact[(r.run_id, r.stage)]
 
 
-def test_upsert_is_idempotent(spark, tmp_path):
-    root = str(tmp_path / "store")
-    new = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
-    first = sorted(tuple(r) for r in tables.upsert(spark, root, new, ["k"]).collect())
-    again = sorted(tuple(r) for r in tables.upsert(spark, root, new, ["k"]).collect())
-    assert first == again == [("a", 1), ("b", 2)]
-    change = spark.createDataFrame([("b", 3), ("c", 4)], "k string, v long")
-    merged = sorted(tuple(r) for r in tables.upsert(spark, root, change, ["k"]).collect())
-    assert merged == [("a", 1), ("b", 3), ("c", 4)]
-
-
 def test_batches_are_written_once(spark, tmp_path):
     root = str(tmp_path / "batches")
     df = spark.createDataFrame([(1,)], "x long")

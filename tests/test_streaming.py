@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import oracle
@@ -40,3 +43,30 @@ def test_health_totals_survive_a_restart(spark, sf001, tmp_path):
     log.where(F.col("seq") % 5 == 0).drop("_part").coalesce(1).write.parquet(f"{src}/c")
     final = health.run_health(spark, f"{src}/*", root, f"{root}/ck", 1)
     oracle.assert_matches(final, oracle.duck(sf001), health.STREAM_HEALTH_SQL)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.integers(-20, 60), min_size=1), min_size=1))
+def test_ranges_hold_exactly_the_numbers_seen(batches):
+    seen, starts, ends = set(), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        seq = np.array(batch, np.int64)
+        assert health.unseen(seq, starts, ends).tolist() == [n not in seen for n in batch]
+        starts, ends = health.with_seen(seq, starts, ends)
+        seen |= set(batch)
+        assert [n for a, b in zip(starts, ends) for n in range(a, b)] == sorted(seen)
+        assert (starts[1:] > ends[:-1]).all()
+
+
+def test_calls_without_a_seq_or_stage_count_once_a_run(spark, tmp_path):
+    # Made-up calls: repeats in one file and in a later one, and nulls.
+    log = "run_id string, seq long, stage string, is_final boolean, outcome string"
+    rows = [("r", 1, "s", True, "200"), ("r", 1, "s", True, "200"), ("r", None, "s", True, "timeout"),
+            ("r", None, "s", True, "timeout"), (None, 1, None, True, None), ("r", 2, "s", None, "200"),
+            ("r", health.SPAN, "s", True, "200")]
+    src, root = str(tmp_path / "calls"), str(tmp_path / "health")
+    for name in ("a", "b"):
+        spark.createDataFrame(rows, log).coalesce(1).write.parquet(f"{src}/{name}")
+        totals = health.run_health(spark, f"{src}/*", root, f"{root}/ck", 1)
+    assert {r["stage"]: (r["results"], r["successes"], r["timeouts"]) for r in totals.collect()} == {
+        "s": (3, 2, 1), None: (1, 0, 0)}

@@ -7,8 +7,8 @@ explains classifiers of startup success over the wide modelling table.
 
 Layout:
 
-- ``sources``: table readers, JSON shard import and export, CSV output and a
-  versioned table store with key-based upserts.
+- ``sources``: table readers, JSON shard import and export, CSV output,
+  versioned tables and tables that are upserted by key.
 - ``functions``: column-level helpers (seeded hashing, rounding, missing
   value tests, founding-period codes).
 - ``operators``: DataFrame jobs over the landed tables: search cohorts,

@@ -31,7 +31,8 @@ from venturelens.operators.evaluation import (binary_metrics_of, roc_auc_of,
                                               threshold_counts, with_rates)
 from venturelens.operators import features as fx
 from venturelens.session import ship_package, use_utc
-from venturelens.sources.tables import list_dir, path_exists, store_dir
+from venturelens.files import list_dir, path_exists
+from venturelens.sources.tables import store_dir
 
 PARALLEL_FITS = 8
 #: Trials drawn and fitted at a time.

@@ -16,8 +16,8 @@ from pyspark.sql import Window
 from venturelens import schemas
 from venturelens.operators.search import COHORT_IDS_SQL, cohort_ids
 from venturelens.session import use_utc
-from venturelens.sources.tables import (read_table, store_dir, upsert,
-                                        write_version)
+from venturelens.sources.keyed import upsert
+from venturelens.sources.tables import read_table, store_dir, write_version
 
 LANDING_ORDER = ["shard_seq", "pos"]
 ROUND_CAP = 20

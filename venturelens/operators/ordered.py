@@ -87,7 +87,7 @@ def running_counts(hist: DataFrame, groups: list[str], key: str,
             .rowsBetween(Window.unboundedPreceding, 0))
     out = df.select(
         "*", *[F.sum(c).over(w_in).alias(f"_in_{c}") for c in counts])
-    out = out.join(F.broadcast(offsets), gcols + ["_bucket"])
+    out = out.join(offsets if groups else F.broadcast(offsets), gcols + ["_bucket"])
     for c in counts:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_in_{c}"))
     drop = ["_bucket"] + [f"_in_{c}" for c in counts] + [f"_off_{c}" for c in counts]

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from venturelens.operators import consolidate, enrich, search
 from venturelens.session import use_utc
-from venturelens.sources.tables import (latest_version, list_dir, read_stored, read_table, store_dir,
-                                        upsert, write_version)
+from venturelens.files import list_dir
+from venturelens.sources.keyed import read_stored, upsert
+from venturelens.sources.tables import latest_version, read_table, store_dir, write_version
 
 
 def _resume(spark: SparkSession, root: str, ids: DataFrame, key: str,

@@ -8,11 +8,16 @@ storage; only a local session without it gets a fresh private folder.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
+import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+from venturelens.files import write_bytes
+
 UTC = "UTC"
 
 
@@ -83,10 +88,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's outputs under the shared working folder."""
-    path = os.path.join(shared_dir(spark), "venturelens", *parts)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return "/".join([shared_dir(spark).rstrip("/"), "venturelens", *parts])
 
 
 _SHIPPED: set[str] = set()
@@ -99,15 +101,18 @@ def ship_package(spark: SparkSession) -> None:
     need it there; the package is zipped into the shared folder and added
     with ``addPyFile``, as ``--py-files`` would do at submit time.
     """
-    import shutil
-    import uuid
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     here = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(job_dir(spark, "pyfiles"), f"venturelens-{uuid.uuid4().hex}")
-    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(here),
-                                  base_dir=os.path.basename(here))
-    spark.sparkContext.addPyFile(archive)
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(here):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(here)))
+    target = f"{job_dir(spark, 'pyfiles')}/venturelens-{uuid.uuid4().hex}.zip"
+    write_bytes(spark, target, packed.getvalue())
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

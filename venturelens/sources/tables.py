@@ -1,7 +1,6 @@
 """Landed Parquet tables and the versioned table store.
 
-The store has no table format underneath, so an upsert never overwrites the
-version being read: each write lands in a new ``v<N>`` folder and readers
+A table is never overwritten while it may be read: each write lands in a new ``v<N>`` folder and readers
 take the newest folder that holds a ``_SUCCESS`` marker. This assumes one
 writer per table at a time.
 """
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from venturelens import schemas
 from venturelens.session import job_dir
+from venturelens.files import is_file, list_dir, path_exists
 
 _VERSION = re.compile(r"^v(\d+)$")
 
@@ -46,41 +46,6 @@ def store_dir(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, "store", f"{tag}-{digest}")
 
 
-def _local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def _strip(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    if _local(path):
-        return os.path.exists(_strip(path))
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def list_dir(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """(name, full path) of the entries of a folder; empty when absent."""
-    if _local(path):
-        base = _strip(path)
-        if not os.path.isdir(base):
-            return []
-        return [(e, os.path.join(base, e)) for e in sorted(os.listdir(base))]
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted((st.getPath().getName(), st.getPath().toString())
-                  for st in fs.listStatus(hpath))
-
-
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
     """(number, path, committed) for every version folder under root."""
     found = []
@@ -98,11 +63,6 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return committed[-1] if committed else None
 
 
-def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
-    path = latest_version(spark, root)
-    return spark.read.parquet(path) if path else None
-
-
 def write_version(spark: SparkSession, root: str, df: DataFrame,
                   partition_by: list[str] | None = None, fmt: str = "parquet",
                   options: dict[str, str] | None = None) -> str:
@@ -117,32 +77,12 @@ def write_version(spark: SparkSession, root: str, df: DataFrame,
     return path
 
 
-def upsert(spark: SparkSession, root: str, new: DataFrame,
-           key: list[str]) -> DataFrame:
-    """Insert new keys and replace whole records of existing keys.
-
-    The merged result is written as a new version and read back, so the
-    caller gets a plan rooted at the committed files, not at the inputs.
-    Upserting the same rows twice gives the same table.
-    """
-    old = read_stored(spark, root)
-    if old is None:
-        merged = new
-    else:
-        cols = new.columns
-        kept = old.select(*cols).join(new.select(*key), key, "left_anti")
-        merged = kept.unionByName(new)
-    path = write_version(spark, root, merged)
-    return spark.read.parquet(path)
-
-
-def stream_path(data_dir: str, name: str) -> str:
+def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """A path a file stream can watch for one landed table: the folder
     itself, or a glob matching exactly the single landed file."""
     path = table_path(data_dir, name)
-    if _local(path) and os.path.isfile(_strip(path)):
-        base = os.path.dirname(_strip(path))
-        return f"{base}/[{name[0]}]{name[1:]}.parquet"
+    if is_file(spark, path):
+        return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
     return path
 
 

@@ -56,7 +56,7 @@ def run_incremental(spark: SparkSession, source: str, profiles: DataFrame, root:
 def incremental_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = f"{store_dir(spark, data_dir)}/incremental"
-    table = run_incremental(spark, stream_path(data_dir, "search_hits"),
+    table = run_incremental(spark, stream_path(spark, data_dir, "search_hits"),
                             read_table(spark, data_dir, "company_profiles"),
                             root, f"{root}/checkpoint")
     return spark.read.parquet(write_version(spark, f"{root}/company", table))
