@@ -49,6 +49,24 @@ def test_blocks_of_rows_give_the_same_trees_as_one_task(spark, monkeypatch):
         assert a == pytest.approx(b)
 
 
+def test_each_level_over_blocks_takes_one_query(spark, monkeypatch):
+    """A round of three levels runs three queries of two stages each."""
+    monkeypatch.setattr(boosting, "draw_sample", lambda data, rows, seed, own=boosting.draw_sample: own(data, 400, seed))
+    x, label = _rows(400)
+    data = spark.createDataFrame([(i, y, row, i % 4 == 0) for i, (row, y) in enumerate(zip(x.tolist(), label.tolist()))],
+                                 "row_id long, label double, x array<double>, held_out boolean")
+    jobs = []
+    for rounds in (2, 5):
+        group = f"boosting-{rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            assert len(boosting.fit(data, boosting.TreeParams(), max_rounds=rounds, rows_at_once=399).history) == rounds
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    assert jobs[1] - jobs[0] <= 3 * 3 * 2
+
+
 def test_quality_counts_ties_half():
     dice = np.random.default_rng(1)
     params = boosting.TreeParams()
