@@ -67,6 +67,16 @@ def test_each_level_over_blocks_takes_one_query(spark, monkeypatch):
     assert jobs[1] - jobs[0] <= 3 * 3 * 2
 
 
+def test_tuning_brings_back_only_what_it_needs_of_a_fit(spark):
+    x, label = _rows(400)
+    data = spark.createDataFrame([(i, y, row, i % 4 == 0) for i, (row, y) in enumerate(zip(x.tolist(), label.tolist()))],
+                                 "row_id long, label double, x array<double>, held_out boolean")
+    sample, trials = boosting.draw_sample(data), [boosting.TreeParams(), boosting.TreeParams(max_depth=5)]
+    fits = boosting.fit_side_by_side(spark, sample, trials, max_rounds=5)
+    found = boosting.fit_side_by_side(spark, sample, trials, max_rounds=5, result=boosting.best_auc)
+    assert found == [max(row["val_auc"] for row in fit.history) for fit in fits]
+
+
 def test_quality_counts_ties_half():
     dice = np.random.default_rng(1)
     params = boosting.TreeParams()
