@@ -77,6 +77,15 @@ def test_saved_model_scores_the_same(spark, small, tmp_path):
         trees.load_trees(spark, str(tmp_path / "none"))
 
 
+def test_permutation_plan_does_not_grow_with_each_feature(spark):
+    """One window finds the values that all features take over."""
+    rows = spark.range(40).select(F.col("id").alias("row_id"), (F.col("id") % 2).cast("int").alias("label"),
+                                  *[(F.col("id") * i % 7).cast("double").alias(f"f{i}") for i in range(1, 7)])
+    leads = [explain.permutation_drops(rows, [f"f{i}" for i in range(1, n + 1)], lambda cols: cols["f1"] + cols["f2"], repeats=2)
+             ._jdf.queryExecution().analyzed().toString().count("lead(") for n in (2, 6)]
+    assert leads[0] == leads[1] > 0
+
+
 def test_permutation_drop_is_zero_for_ignored_features(spark, sf001):
     drops = {r.feature: r for r in explain.permutation_importance(spark, sf001, repeats=3).collect()}
     for name, r in drops.items():
