@@ -247,21 +247,32 @@ def test_mix_meets_its_targets(docs, texts):
 def test_base_score_and_normalised_followers(docs, texts):
     words = {i: [*WORD.findall(_lower(text or "")), None] for i, text in texts.items()}
     held = lambda i: zlib.crc32(str(i).encode()) % 5 == 1
-    count = Counter(w for i, own in words.items() if not held(i) for w in own)
+    learned = [own for i, own in words.items() if not held(i)]
+    count = Counter(w for own in learned for w in own)
     total = count.total() + 0.5 * (len(count) + 1)
-    for r in katz.score_documents(docs).where("doc_id is not null").collect():
-        own = words[r["doc_id"]]
-        assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (
-            held(r["doc_id"]), len(own), sum(w in count for w in own), count.total())
-        assert math.isclose(r["base_score"], sum(math.log10((count[w] + 0.5) / total) for w in own), rel_tol=1e-9)
-    rows = docs.select(F.col("doc_id").alias("id"), katz.held_out(F.col("doc_id")).alias("held_out"), "text")
-    for share in (katz.COMMON_SHARE, 0.01):
-        known = katz.common_words(katz.count_words(rows), share)
-        model = katz.fit(known, katz.count_pairs(rows, known, 3), 0)
-        size = len(known.keys) + 1
-        pair = np.arange(size * size)
-        score = model.score(pair, katz._lookup(model.pairs, model.pair_counts, pair)).reshape(size, size)
-        assert np.allclose((10 ** score).sum(axis=1), 1)
+    # The model by its definition, one word and pair at a time.
+    pairs = Counter(pair for own in learned for pair in zip([None, *own], own))
+    keep = lambda counter: (lambda factors: {key: n * factors[min(n, 6)] for key, n in counter.items()})(
+        katz.discounts(np.bincount(np.minimum([*counter.values()], 7), minlength=8)[:7]))
+    kept, kept_pairs = keep(count), keep(pairs)
+    unseen = max(count.total() - sum(kept.values()), 1)
+    chance = lambda w: kept.get(w, unseen) / (sum_kept + unseen)
+    sum_kept, spent, seen = sum(kept.values()), Counter(), Counter()
+    for (v, w), n in kept_pairs.items():
+        spent[v] += n
+        seen[v] += chance(w)
+    size = {v: n + (n - spent[v] < 1e-6) for v, n in count.items()}
+    weight = {v: (1 - spent[v] / size[v]) / (1 - seen[v]) for v in count}
+    follows = lambda v, w: kept_pairs[v, w] / size[v] if (v, w) in pairs else weight.get(v, 1) * chance(w)
+    for v in [*count][::50]:
+        assert math.isclose(sum(follows(v, w) for w in [*count, "not a word"]), 1)
+    for share in (katz.COMMON_SHARE, 0.01):       # which words are common never changes a score
+        for r in katz.score_documents(docs, share=share).where("doc_id is not null").collect():
+            own = words[r["doc_id"]]
+            assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (
+                held(r["doc_id"]), len(own), sum(w in count for w in own), count.total())
+            assert math.isclose(r["base_score"], sum(math.log10((count[w] + 0.5) / total) for w in own), rel_tol=1e-9)
+            assert math.isclose(r["score"], sum(math.log10(follows(v, w)) for v, w in zip([None, *own], own)), rel_tol=1e-7)
 
 
 def test_personal_data_rules_match_plain_patterns():
