@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from venturelens import schemas
 from venturelens.functions.periods import time_period_code
 from venturelens.operators import calls, enrich, evaluation, features, search
+from venturelens.operators.ordered import bucket_count
 
 UTC = dt.timezone.utc
 
@@ -208,6 +209,14 @@ def _call(seq, t, outcome="200", final=True, run="r"):
             "company", "0", f"c{seq}", 1, final, outcome, 0.1, 1, None)
 
 
+def test_tasks_that_drop_repeats_grow_with_the_calls(spark, monkeypatch):
+    monkeypatch.setattr(calls, "bucket_count", lambda rows: bucket_count(rows, rows_per_bucket=50))
+    df = _calls(spark, [_call(i % 2000, float(i % 2000)) for i in range(4000)])
+    sizes = calls.distinct_calls(df).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(size["count"] for size in sizes) == 2000
+    assert max(size["count"] for size in sizes) <= 100
+
+
 def test_request_rate_window_is_open_below(spark):
     df = _calls(spark, [_call(1, 0.0), _call(2, 0.5), _call(3, 1.0)])
     got = {r.seq: r.n_in_window for r in calls.request_rate_of(df).collect()}
