@@ -49,6 +49,36 @@ def test_blocks_of_rows_give_the_same_trees_as_one_task(spark, monkeypatch):
         assert a == pytest.approx(b)
 
 
+def test_only_the_lighter_child_is_added_up(monkeypatch):
+    """The other child has what is left of their parent, to the last digit."""
+    x, label = _rows(800)
+    cuts, params = boosting.cut_points(x), boosting.TreeParams(max_depth=5, subsample=0.8, pos_weight=1.7)
+    rows = boosting.Rows(boosting.to_bins(x, cuts), label, np.arange(800, dtype=np.uint64), np.arange(800) % 4 == 0, params)
+    plain, choose, added, needed = boosting.Rows.sums, boosting.best_splits, [], []
+
+    def counted(self, tree, open_, columns):
+        added.append(len(open_))
+        return plain(self, tree, open_, columns)
+
+    def compared(sums, columns, params):
+        tree, open_ = current
+        needed.append(len(sums))
+        assert np.array_equal(sums, plain(rows, tree, open_, columns))
+        return choose(sums, columns, params)
+
+    def splits(self, tree, open_, columns, own=boosting.Rows.splits):
+        nonlocal current
+        current = tree, open_
+        return own(self, tree, open_, columns)
+
+    current = None
+    monkeypatch.setattr(boosting.Rows, "sums", counted)
+    monkeypatch.setattr(boosting, "best_splits", compared)
+    monkeypatch.setattr(boosting.Rows, "splits", splits)
+    boosting.boost(rows, params, 3, max_rounds=3)
+    assert max(needed) > 4 and sum(added) < 0.8 * sum(needed)
+
+
 def test_each_level_over_blocks_takes_one_query(spark, monkeypatch):
     """A round of three levels runs three queries of two stages each."""
     monkeypatch.setattr(boosting, "draw_sample", lambda data, rows, seed, own=boosting.draw_sample: own(data, 400, seed))
