@@ -79,6 +79,20 @@ def test_only_the_lighter_child_is_added_up(monkeypatch):
     assert max(needed) > 4 and sum(added) < 0.8 * sum(needed)
 
 
+def test_rows_of_few_features_are_fitted_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(boosting, "VALUES_AT_ONCE", 3 * 400)
+    fits = []
+    monkeypatch.setattr(boosting, "SparkRows", lambda data, *rest, own=boosting.SparkRows: fits.append(data.count()) or own(data, *rest))
+    x, label = _rows(401)
+    data = spark.createDataFrame([(i, y, row) for i, (row, y) in enumerate(zip(x.tolist(), label.tolist()))],
+                                 "row_id long, label double, x array<double>")
+    for size in (400, 401):
+        own = data.where(F.col("row_id") < size)
+        trees.fit_trees(own.where("row_id % 4 > 0"), own.where("row_id % 4 = 0"), ["a", "b", "c"], max_rounds=2)
+    assert fits == [401]
+
+
 def test_each_level_over_blocks_takes_one_query(spark, monkeypatch):
     """A round of three levels runs three queries of two stages each."""
     monkeypatch.setattr(boosting, "draw_sample", lambda data, rows, seed, own=boosting.draw_sample: own(data, 400, seed))
